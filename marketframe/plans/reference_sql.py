@@ -14,15 +14,16 @@ returns of the panel close), ``boll`` (Bollinger value ``z``).
 from __future__ import annotations
 
 # Latest version of each (symbol, day), NaN as NULL; field ties take the largest non-null.
+# NaN is recognised by its text form: some stored NaN payloads escape DuckDB's isnan().
 CLEAN_BARS_CTE = """
 raw_bars AS (
   SELECT symbol, bar_date, received_at,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
-         CASE WHEN isnan(actual_close) THEN NULL ELSE actual_close END AS actual_close
+         CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE close END AS close,
+         CASE WHEN lower(CAST(volume AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE volume END AS volume,
+         CASE WHEN lower(CAST(actual_close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE actual_close END AS actual_close
   FROM bars),
 ranked_bars AS (
   SELECT *, max(received_at) OVER (PARTITION BY symbol, bar_date) AS latest,
