@@ -64,5 +64,11 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    if spark is None:
+        return os.path.exists(local_path(path))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
