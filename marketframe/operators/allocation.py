@@ -15,6 +15,8 @@ candidate and session, and it stays in the JVM (no Python functions).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,39 +100,78 @@ def index_array(prices: Column, units: Column, steps: int = 10) -> Column:
         lambda acc, up: F.zip_with(acc, up["p"], lambda a, p: a + up["u"] / F.lit(float(steps)) * p))
 
 
-def array_stats(index: Column) -> Column:
-    """Struct of mean_return, volatility, sharpe, total_return of an index array.
+SCORE_SCHEMA = ("portfolio_id long, symbols array<string>, units array<int>, mean_return double, "
+                "volatility double, sharpe double, total_return double")
+
+
+def _score_chunks(batches, steps: int):
+    """Score candidate chunks with NumPy: one matrix pass per chunk.
 
-    Daily return ``x_t / x_(t-1) - 1``, 0 first, NULL after a zero (and
-    ignored by the mean and deviation); population deviation; Sharpe
-    ``sqrt(252) * mean / volatility``, NULL at zero volatility; total return
-    ``last / first``.
+    Each input row is one chunk of a portfolio's candidates (``cands``, an
+    array of unit vectors) beside that portfolio's normalised closes
+    (``prices``, one array per symbol). The index of every candidate is built
+    as ``sum_i units_i / steps * prices_i`` symbol by symbol (the same order
+    of additions as the definition), then returns and statistics follow as
+    whole-array operations.
     """
-    rets = F.transform(index, lambda x, i: F.when(i == 0, F.lit(0.0)).otherwise(
-        F.try_divide(x, index[i - 1]) - F.lit(1.0)))
-    valid = F.filter(rets, lambda r: r.isNotNull())
-    n = F.size(valid).cast("double")
-    mean = F.try_divide(F.aggregate(valid, F.lit(0.0), lambda a, r: a + r), n)
-    var = F.try_divide(F.aggregate(valid, F.lit(0.0), lambda a, r: a + (r - mean) * (r - mean)), n)
-    vol = F.sqrt(var)
-    sharpe = F.when(vol != 0, F.lit(ANNUALIZATION) * F.try_divide(mean, vol))
-    total = F.try_divide(F.element_at(index, -1), index[0])
-    return F.struct(mean.alias("mean_return"), vol.alias("volatility"), sharpe.alias("sharpe"),
-                    total.alias("total_return"))
+    import numpy as np
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            prices = np.array([np.asarray(p, dtype=float) for p in row.prices])
+            units = np.array([np.asarray(u, dtype=np.int64) for u in row.cands])
+            idx = np.zeros((units.shape[0], prices.shape[1]))
+            for i in range(prices.shape[0]):
+                idx = idx + (units[:, i:i + 1] / float(steps)) * prices[i]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                prev = idx[:, :-1]
+                step = np.where(prev == 0, np.nan, idx[:, 1:] / np.where(prev == 0, 1.0, prev) - 1.0)
+            rets = np.concatenate([np.zeros((idx.shape[0], 1)), step], axis=1)
+            valid = ~np.isnan(rets)
+            n = valid.sum(axis=1)
+            mean = np.where(valid, rets, 0.0).sum(axis=1) / n
+            dev = np.where(valid, rets - mean[:, None], 0.0)
+            vol = np.sqrt((dev * dev).sum(axis=1) / n)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sharpe = np.where(vol != 0, ANNUALIZATION * mean / np.where(vol != 0, vol, 1.0), np.nan)
+                total = np.where(idx[:, 0] != 0, idx[:, -1] / np.where(idx[:, 0] != 0, idx[:, 0], 1.0),
+                                 np.nan)
+            out.append(pd.DataFrame({
+                "portfolio_id": row.portfolio_id,
+                "symbols": [list(row.symbols)] * len(units),
+                "units": [list(map(int, u)) for u in units],
+                "mean_return": mean, "volatility": vol,
+                "sharpe": pd.Series(sharpe).where(~np.isnan(sharpe), None),
+                "total_return": pd.Series(total).where(~np.isnan(total), None),
+            }))
+        if out:
+            yield pd.concat(out, ignore_index=True)
 
 
 def score_candidates(matrix: DataFrame, steps: int = 10, min_assets: int = 2,
-                     max_assets: int = 6) -> DataFrame:
+                     max_assets: int = 6, chunk: int = 256) -> DataFrame:
     """(portfolio_id, symbols, units, mean_return, volatility, sharpe, total_return)
-    for every grid candidate of portfolios with ``min_assets``..``max_assets`` symbols."""
+    for every grid candidate of portfolios with ``min_assets``..``max_assets`` symbols.
+
+    Candidates are generated in Spark and grouped into chunks of about
+    ``chunk`` per portfolio (so a group is bounded by the chunk size, never by
+    the grid). Each chunk meets its portfolio's price matrix in a join and is
+    scored in an Arrow-batched NumPy pass; the chunks are spread over a fixed
+    number of tasks, which adaptive execution does not merge.
+    """
+    spark = matrix.sparkSession
     eligible = matrix.withColumn("n", F.size("symbols")).where(
         F.col("n").between(min_assets, max_assets))
     cands = unit_grid(eligible.select("portfolio_id", "n"), steps)
-    # Spread candidates before scoring; each portfolio meets its price row in a join.
-    scored = cands.join(eligible, "portfolio_id", "inner").select(
-        "portfolio_id", "symbols", "units",
-        array_stats(index_array(F.col("prices"), F.col("units"), steps)).alias("st"))
-    return scored.select("portfolio_id", "symbols", "units", "st.*")
+    n_chunks = max(1, (math.comb(steps + max_assets - 1, max_assets - 1) + chunk - 1) // chunk)
+    chunked = cands.withColumn("chunk", F.pmod(F.xxhash64("units"), F.lit(n_chunks))).groupBy(
+        "portfolio_id", "chunk").agg(F.collect_list("units").alias("cands"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = chunked.join(eligible.select("portfolio_id", "symbols", "prices"), "portfolio_id", "inner") \
+        .repartition(tasks, "portfolio_id", "chunk")
+    return work.mapInPandas(lambda it: _score_chunks(it, steps), SCORE_SCHEMA)
 
 
 def best_candidate(scored: DataFrame) -> DataFrame:
