@@ -35,6 +35,7 @@ from marketframe.plans.context import Market
 from marketframe.plans.ledgers import STATS_WITH_FINAL_SQL, VALUES_CTE
 from marketframe.plans.reference_sql import BOLLINGER_CTE, with_market
 from marketframe.plans.events import BOLLINGER_EVENTS_CTE
+from marketframe.sources.csvio import order_line
 from marketframe.sources.ledgers import signed_quantity
 from marketframe.workspace import cut_lineage, output_dir
 
@@ -64,15 +65,6 @@ def value_generated(m: Market, orders: DataFrame, panel: DataFrame, opening_cash
     return vals.withColumnRenamed("portfolio_id", key) if key != "portfolio_id" else vals
 
 
-def ledger_csv_lines(orders: DataFrame, key: str) -> DataFrame:
-    """(``key``, text) in the headerless ledger layout, unpadded."""
-    d = F.col("order_date")
-    text = F.concat_ws(",", F.year(d).cast("string"), F.month(d).cast("string"),
-                       F.dayofmonth(d).cast("string"), F.col("symbol"), F.col("side"),
-                       F.col("quantity").cast("string"))
-    return orders.select(key, text.alias("text"))
-
-
 def _write_ledger(orders: DataFrame, key: str, path: str) -> None:
     """Generated orders as CSV text, one folder per strategy, in canonical order.
 
@@ -83,7 +75,7 @@ def _write_ledger(orders: DataFrame, key: str, path: str) -> None:
     sort = [key, "order_date", "symbol", "side", "quantity"]
     n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = orders.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    ledger_csv_lines(ranged, key).write.mode("overwrite").partitionBy(key).text(path)
+    ranged.select(key, order_line().alias("text")).write.mode("overwrite").partitionBy(key).text(path)
 
 
 def _strategy_stats(values: DataFrame, bench: DataFrame, key: str) -> DataFrame:

@@ -4,15 +4,16 @@ Bars are applied in batches by the UTC day on which they were received,
 oldest first. Two tables are kept in the job's folder:
 
 * ``clean``: the latest version of every (symbol, bar_date) seen so far,
-  partitioned by bar month, with the day of the batch that last changed it;
+  partitioned by bar month, with the key of the batch that last changed it;
 * ``panel``: the filled panel, partitioned by session month.
 
 A batch is merged into ``clean`` by rewriting only the bar months it touches
 (dynamic partition overwrite): a key takes the batch version when it was
 received later, the field-wise largest non-null value on equal arrival
-times, and keeps its stored version otherwise. Keys whose stored day is
-already this batch's day are left alone, so replaying a batch after a stop
-changes nothing.
+times, and keeps its stored version otherwise. Keys already changed by this
+batch are left alone, so replaying a batch after a stop changes nothing.
+Batch keys only grow: the received day (days since 1970) for daily batches,
+the micro-batch number for a stream.
 
 The panel is then patched where values can change. For each symbol with a
 changed bar on a session, rows from its earliest changed session onward are
@@ -24,7 +25,7 @@ filled from its last row. Only the session months holding patched rows are
 rewritten. If the span grows at the start, session numbers shift and the
 panel is rebuilt from ``clean``.
 
-A progress record per applied batch (its day and the covered span) is written
+A progress record per applied batch (its key and the covered span) is written
 last, so a restart resumes after the last completed batch.
 """
 
@@ -43,6 +44,7 @@ from marketframe.streaming.common import state_dir
 from marketframe.workspace import cut_lineage, exists
 
 DAY_MICROS = 86_400_000_000
+EPOCH = dt.date(1970, 1, 1)
 
 
 def received_day(col: str = "received_at"):
@@ -63,13 +65,13 @@ def batch_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("symbol", "bar_date").agg(*aggs)
 
 
-def merge_versions(stored: DataFrame, batch: DataFrame, day: dt.date) -> DataFrame:
+def merge_versions(stored: DataFrame, batch: DataFrame, batch_key: int) -> DataFrame:
     """Stored clean rows merged with a batch's versions (full outer join on the key)."""
     o, n = stored.alias("o"), batch.alias("n")
     j = o.join(n, ["symbol", "bar_date"], "full_outer")
     ot, nt = F.col("o.received_at"), F.col("n.received_at")
     fresh = F.col("n.versions").isNotNull() & (
-        F.col("o.versions").isNull() | (F.col("o.applied_day") < F.lit(day)))
+        F.col("o.versions").isNull() | (F.col("o.applied_batch") < F.lit(batch_key)))
     cols = {}
     for f in PRICE_FIELDS:
         merged = (F.when(F.col("o.versions").isNull(), F.col(f"n.{f}"))
@@ -83,7 +85,7 @@ def merge_versions(stored: DataFrame, batch: DataFrame, day: dt.date) -> DataFra
         F.when(fresh, F.greatest(ot, nt)).otherwise(ot).alias("received_at"),
         F.when(fresh, F.coalesce(F.col("o.versions"), F.lit(0)) + F.col("n.versions"))
         .otherwise(F.col("o.versions")).alias("versions"),
-        F.when(fresh, F.lit(day)).otherwise(F.col("o.applied_day")).alias("applied_day"),
+        F.when(fresh, F.lit(batch_key)).otherwise(F.col("o.applied_batch")).alias("applied_batch"),
         month_key(F.col("bar_date")).alias("bar_month"),
     )
 
@@ -111,12 +113,16 @@ class PanelStore:
         self.panel_path = f"{base}/panel"
         self.progress_path = f"{base}/progress"
 
-    def last_progress(self):
-        """(day, lo, hi) of the last completed batch, or None."""
+    def last_progress(self, before: int | None = None):
+        """(batch key, lo, hi) of the last completed batch (with a key below
+        ``before`` if given), or None."""
         if not exists(self.progress_path, self.spark):
             return None
-        row = self.spark.read.parquet(self.progress_path).orderBy(F.desc("day")).first()
-        return (row.day, row.lo, row.hi) if row else None
+        done = self.spark.read.parquet(self.progress_path)
+        if before is not None:
+            done = done.where(F.col("batch_key") < F.lit(before))
+        row = done.orderBy(F.desc("batch_key")).first()
+        return (row.batch_key, row.lo, row.hi) if row else None
 
     def clean(self) -> DataFrame:
         return self.spark.read.parquet(self.clean_path)
@@ -124,22 +130,25 @@ class PanelStore:
     def panel(self) -> DataFrame:
         return self.spark.read.parquet(self.panel_path).select(*PANEL_COLUMNS)
 
-    def merge_clean(self, rows: DataFrame, day: dt.date) -> None:
+    def merge_clean(self, rows: DataFrame, batch_key: int) -> None:
         batch = batch_versions(rows)
         months = [r.m for r in batch.select(month_key(F.col("bar_date")).alias("m")).distinct().collect()]
         if exists(self.clean_path, self.spark):
             stored = self.clean().where(F.col("bar_month").isin(months)).drop("bar_month")
         else:
-            stored = self.spark.createDataFrame([], batch.schema.add("applied_day", "date"))
-        merged = cut_lineage(merge_versions(stored, batch, day))
+            stored = self.spark.createDataFrame([], batch.schema.add("applied_batch", "long"))
+        merged = cut_lineage(merge_versions(stored, batch, batch_key))
         _overwrite_partitions(merged, "bar_month", self.clean_path)
 
-    def rebuild_panel(self, sessions_row: DataFrame) -> None:
+    def rebuild_panel(self, sessions_row: DataFrame) -> DataFrame:
         clean = self.clean().select(*BAR_COLUMNS)
         panel = panel_from_clean(clean, sessions_row).withColumn("month", month_key(F.col("session_date")))
         panel.write.mode("overwrite").partitionBy("month").parquet(self.panel_path)
+        return self.panel().select("symbol").distinct().withColumn("start", F.lit(0))
 
-    def patch_panel(self, sessions_row: DataFrame, day: dt.date, old_hi: dt.date) -> None:
+    def patch_panel(self, sessions_row: DataFrame, batch_key: int, old_hi: dt.date) -> DataFrame | None:
+        """Recompute the rows a batch can change; returns (symbol, start) of the
+        patched rows, or None when nothing changed."""
         spark = self.spark
         sessions = sessions_row.scalar()
         counts = sessions_row.select(
@@ -150,7 +159,7 @@ class PanelStore:
         clean = self.clean()
         on_clean = clean.join(calendar, "bar_date", "inner")
 
-        changed = clean.where(F.col("applied_day") == F.lit(day))
+        changed = clean.where(F.col("applied_batch") == F.lit(batch_key))
         on_changed = changed.join(calendar, "bar_date", "inner").groupBy("symbol").agg(
             F.min("session").alias("w"))
         near = [month_key(F.lit(old_hi)), month_key(F.date_sub(F.lit(old_hi), 7))]
@@ -158,7 +167,10 @@ class PanelStore:
                        .where(F.col("session") == old_last).select(*PANEL_COLUMNS))
         new_symbols = changed.select("symbol").distinct().join(
             stored_last.select("symbol"), "symbol", "left_anti").withColumn("w", F.lit(0))
-        starts = on_changed.unionByName(new_symbols).groupBy("symbol").agg(F.min("w").alias("w"))
+        # Sessions after the old span end are new for every symbol, so a touched
+        # symbol is recomputed from there at the latest.
+        starts = on_changed.unionByName(new_symbols).groupBy("symbol").agg(
+            F.least(F.min("w"), old_last + 1).alias("w"))
 
         # Forward-fill carry: last non-null value of each field before the start.
         before = on_clean.join(starts, "symbol", "inner")
@@ -198,32 +210,38 @@ class PanelStore:
                             .withColumn("month", month_key(F.col("session_date"))))
         months = [r.month for r in patch.select("month").distinct().collect()]
         if not months:
-            return
+            return None
         kept = spark.read.parquet(self.panel_path).where(F.col("month").isin(months)).join(
             patch.select("symbol", "session"), ["symbol", "session"], "left_anti")
         content = cut_lineage(kept.select(*PANEL_COLUMNS, "month").unionByName(
             patch.select(*PANEL_COLUMNS, "month")))
         _overwrite_partitions(content, "month", self.panel_path)
+        return patch.groupBy("symbol").agg(F.min("session").alias("start"))
+
+    def apply(self, rows: DataFrame, batch_key: int) -> DataFrame | None:
+        """Apply one batch of raw rows; ``batch_key`` grows with every batch.
 
-    def apply(self, rows: DataFrame, day: dt.date) -> None:
-        """Apply one batch of raw rows received up to ``day``."""
+        Returns (symbol, start): for each symbol whose panel rows changed, the
+        first changed session (None when nothing changed)."""
         span = rows.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi")).first()
-        prev = self.last_progress()
+        prev = self.last_progress(before=batch_key)
         if span.lo is None:
             if prev is None:
-                return
+                return None
             lo, hi = prev[1], prev[2]
         else:
             lo = span.lo if prev is None else min(prev[1], span.lo)
             hi = span.hi if prev is None else max(prev[2], span.hi)
-            self.merge_clean(rows, day)
+            self.merge_clean(rows, batch_key)
         sessions_row = cut_lineage(sessions_between(self.spark, lo, hi, self.holidays))
+        region = None
         if prev is None or lo < prev[1]:
-            self.rebuild_panel(sessions_row)
+            region = self.rebuild_panel(sessions_row)
         elif span.lo is not None:
-            self.patch_panel(sessions_row, day, prev[2])
-        record = self.spark.createDataFrame([(day, lo, hi)], "day date, lo date, hi date")
-        record.write.mode("overwrite").parquet(f"{self.progress_path}/batch={day.isoformat()}")
+            region = self.patch_panel(sessions_row, batch_key, prev[2])
+        record = self.spark.createDataFrame([(batch_key, lo, hi)], "batch_key long, lo date, hi date")
+        record.write.mode("overwrite").parquet(f"{self.progress_path}/batch={batch_key}")
+        return region
 
 
 def pending_days(bars: DataFrame, after: dt.date | None) -> list[dt.date]:
@@ -239,31 +257,32 @@ def incremental_panel_update(spark: SparkSession, data_dir: str, out_dir: str |
                              catch_up_until: int = 3, through: dt.date | None = None) -> DataFrame:
     """Apply every pending received day of the bar table to the stored panel.
 
-    On a first run the backlog up to the last ``catch_up_until`` received days is
-    loaded as one batch; the remaining days are applied one at a time. A
-    later run applies only days received since the last completed batch.
+    A backlog is caught up in one merge: every pending day but the last
+    ``catch_up_until`` is applied as one batch (the merge rules are the same
+    for one day or many), then the remaining days one at a time. A run
+    applies only days received after the last completed batch.
     ``through`` stops after that received day. Returns the stored panel.
     """
     bars = read_table(spark, data_dir, "bars")
     base = state_dir(spark, "incremental_panel_update", f"{data_dir}/bars.parquet", out_dir)
     store = PanelStore(spark, base, read_table(spark, data_dir, "holidays"))
     prev = store.last_progress()
-    days = pending_days(bars, prev[0] if prev else None)
+    days = pending_days(bars, EPOCH + dt.timedelta(days=prev[0]) if prev else None)
     if through is not None:
         days = [d for d in days if d <= through]
     groups: list[dt.date] = []
-    if prev is None and len(days) > catch_up_until:
+    if len(days) > catch_up_until:
         groups.append(days[-catch_up_until - 1] if catch_up_until else days[-1])
         days = days[len(days) - catch_up_until:] if catch_up_until else []
     groups += days
-    last = prev[0] if prev else None
+    last = EPOCH + dt.timedelta(days=prev[0]) if prev else None
     for day in groups:
         lo_ts = F.lit(-1 if last is None else (last - dt.date(1970, 1, 1)).days + 1)
         hi_ts = F.lit((day - dt.date(1970, 1, 1)).days + 1)
         micros = F.unix_micros("received_at")
         rows = bars.where((micros >= lo_ts * DAY_MICROS if last is not None else F.lit(True))
                           & (micros < hi_ts * DAY_MICROS))
-        store.apply(rows, day)
+        store.apply(rows, (day - EPOCH).days)
         last = day
     if exists(store.panel_path, spark):
         return store.panel()
