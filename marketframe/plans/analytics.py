@@ -130,6 +130,31 @@ def daily_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                                        enumerate(["p01", "p05", "p50", "p95"])])
 
 
+def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest peak-to-trough fall of every symbol's adjusted close.
+
+    ``drawdown`` of a session is close over the running peak minus 1. The
+    maximum drawdown is the lowest of them (0 for a series that never
+    falls); ties go to the earliest trough. The peak is the latest session at
+    or before the trough whose close equals the running peak. One window pass
+    per symbol (the panel is already partitioned by symbol) and one grouped
+    aggregate with partial aggregation.
+    """
+    panel = Market(spark, data_dir).panel()
+    run = Window.partitionBy("symbol").orderBy("session").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    peak = F.max(F.struct(F.col("close").alias("c"), F.col("session_date").alias("d"))).over(run)
+    staged = panel.select("symbol", "session_date", "close", peak.alias("peak")).withColumn(
+        "drawdown", F.try_divide(F.col("close"), F.col("peak.c")) - F.lit(1.0))
+    worst = F.min(F.struct(
+        F.col("drawdown").alias("dd"), F.col("session_date").alias("trough_date"),
+        F.col("close").alias("trough_close"), F.col("peak.d").alias("peak_date"),
+        F.col("peak.c").alias("peak_close")))
+    out = staged.where(F.col("drawdown").isNotNull()).groupBy("symbol").agg(worst.alias("w"))
+    return out.select("symbol", F.col("w.dd").alias("max_drawdown"), "w.peak_date", "w.peak_close",
+                      "w.trough_date", "w.trough_close")
+
+
 # --- Reference statements (DuckDB) of the jobs above, used by the tests. ---
 
 
@@ -201,3 +226,21 @@ cnt AS (SELECT list_name AS k, count(*) AS members FROM members GROUP BY list_na
 SELECT s1.k AS list_name, cnt.members, s1.mean_return, s1.volatility, s1.sharpe, s1.total_return,
        s2.sharpe AS benchmark_sharpe, s2.total_return AS benchmark_total_return
 FROM s1 JOIN s2 USING (k) JOIN cnt USING (k)"""
+
+SYMBOL_DRAWDOWNS_SQL = with_market() + """,
+dd AS (
+  SELECT symbol, session, session_date, close,
+         max(close) OVER w AS peak,
+         close / nullif(max(close) OVER w, 0) - 1 AS drawdown
+  FROM panel WINDOW w AS (PARTITION BY symbol ORDER BY session
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+worst AS (
+  SELECT symbol, session, session_date AS trough_date, close AS trough_close, peak AS peak_close,
+         drawdown AS max_drawdown,
+         row_number() OVER (PARTITION BY symbol ORDER BY drawdown, session) AS rn
+  FROM dd WHERE drawdown IS NOT NULL)
+SELECT w.symbol, w.max_drawdown,
+       (SELECT max(p.session_date) FROM panel p
+        WHERE p.symbol = w.symbol AND p.session <= w.session AND p.close = w.peak_close) AS peak_date,
+       w.peak_close, w.trough_date, w.trough_close
+FROM worst w WHERE rn = 1"""

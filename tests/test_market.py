@@ -20,6 +20,7 @@ CASES = [
     (analytics.market_neutral_returns, analytics.MARKET_NEUTRAL_RETURNS_SQL,
      ["symbol", "session_date"]),
     (analytics.list_index_performance, analytics.LIST_INDEX_PERFORMANCE_SQL, ["list_name"]),
+    (analytics.symbol_drawdowns, analytics.SYMBOL_DRAWDOWNS_SQL, ["symbol"]),
 ]
 
 
