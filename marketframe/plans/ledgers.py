@@ -153,12 +153,17 @@ def ledger_cash(spark: SparkSession, data_dir: str) -> DataFrame:
         "portfolio_id", "session_date", "cash")
 
 
-def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 buckets: int = 64) -> DataFrame:
     """Daily value of every order ledger, published as a table partitioned by portfolio.
 
     Orders are validated as by :func:`ingest_ledger_orders` and the rejected
-    rows are written to ``quarantine``; daily values go to ``values``.
-    Returns the published values.
+    rows are written to ``quarantine``; daily values go to ``values``,
+    partitioned by a hash bucket of the portfolio (``portfolio_bucket``, a
+    fixed number of folders however many ledgers exist) and sorted by
+    portfolio and date inside each file, so a reader of one portfolio prunes
+    to one folder and skips row groups by their statistics. Returns the
+    published values.
     """
     m = Market(spark, data_dir)
     book = Ledgers(m)
@@ -168,8 +173,10 @@ def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ids = book.ledger_portfolios().select("portfolio_id")
     orders = valid_orders(classified).join(ids, "portfolio_id", "left_semi")
     vals = book.values(orders=orders).select("portfolio_id", "session_date", "value")
-    (vals.repartition("portfolio_id").sortWithinPartitions("portfolio_id", "session_date")
-     .write.mode("overwrite").partitionBy("portfolio_id").parquet(f"{base}/values"))
+    bucket = F.pmod(F.xxhash64("portfolio_id"), F.lit(buckets)).cast("int")
+    (vals.withColumn("portfolio_bucket", bucket)
+     .repartition("portfolio_bucket").sortWithinPartitions("portfolio_id", "session_date")
+     .write.mode("overwrite").partitionBy("portfolio_bucket").parquet(f"{base}/values"))
     return spark.read.parquet(f"{base}/values").select("portfolio_id", "session_date", "value")
 
 
