@@ -69,3 +69,24 @@ def split_by_session(bars: DataFrame, holidays: DataFrame) -> tuple[DataFrame, D
     closed = closed_dates(holidays)
     flag = on_session(F.col("bar_date"), closed)
     return bars.where(flag), bars.where(~flag)
+
+
+def scan_prices(prices: DataFrame, symbols=None, start=None, end=None, fields=PRICE_FIELDS,
+                date_col: str = "bar_date") -> DataFrame:
+    """Daily prices by symbol, inclusive date range and field.
+
+    ``symbols`` is a list (a pushed-down ``IN`` filter) or a one-column
+    DataFrame of symbols (a semi-join, left to the planner). Date bounds
+    become scan filters, and only the requested fields are read. NaN is
+    returned as NULL.
+    """
+    out = prices
+    if start is not None:
+        out = out.where(F.col(date_col) >= F.lit(start))
+    if end is not None:
+        out = out.where(F.col(date_col) <= F.lit(end))
+    if isinstance(symbols, DataFrame):
+        out = out.join(symbols.select("symbol"), "symbol", "left_semi")
+    elif symbols is not None:
+        out = out.where(F.col("symbol").isin(list(symbols)))
+    return out.select("symbol", date_col, *[nan_to_null(f).alias(f) for f in fields])

@@ -30,6 +30,11 @@ def signed_quantity(side: str = "side", quantity: str = "quantity") -> Column:
     return F.when(F.col(side) == F.lit("Sell"), -F.col(quantity)).otherwise(F.col(quantity))
 
 
+def signed_orders(ledger: DataFrame) -> DataFrame:
+    """The ledger with ``signed_quantity``: negative for ``Sell``, positive otherwise."""
+    return ledger.withColumn("signed_quantity", signed_quantity())
+
+
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     reason = F.lit(None).cast("string")
     for name, failed in reversed(checks):

@@ -97,6 +97,22 @@ def sessions_between(spark: SparkSession, lo: dt.date, hi: dt.date, holidays: Da
     return spark.range(1).select(F.sort_array(F.array_except(weekdays, closed)).alias("sessions"))
 
 
+def _with_carry(starts: DataFrame, clean_rows: DataFrame) -> DataFrame:
+    """``starts`` (symbol, w) with ``c_<field>``: the field's last non-null clean
+    value before session ``w`` among ``clean_rows``."""
+    aggs = [F.max_by(F.col(f), F.when((F.col("session") < F.col("w")) & F.col(f).isNotNull(),
+                                      F.col("session"))).alias(f"c_{f}") for f in PRICE_FIELDS]
+    carries = clean_rows.join(starts.select("symbol", "w"), "symbol", "inner").groupBy("symbol").agg(*aggs)
+    return starts.select("symbol", "w").join(carries, "symbol", "left")
+
+
+def _full_carry():
+    full = F.lit(True)
+    for f in PRICE_FIELDS:
+        full = full & F.col(f"c_{f}").isNotNull()
+    return full
+
+
 def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
@@ -173,19 +189,26 @@ class PanelStore:
             F.least(F.min("w"), old_last + 1).alias("w"))
 
         # Forward-fill carry: last non-null value of each field before the start.
-        before = on_clean.join(starts, "symbol", "inner")
-        carry_aggs = [F.max_by(F.col(f), F.when((F.col("session") < F.col("w")) & F.col(f).isNotNull(),
-                                                F.col("session"))).alias(f"c_{f}") for f in PRICE_FIELDS]
-        carries = before.groupBy("symbol").agg(*carry_aggs)
-        starts = starts.join(carries, "symbol", "left")
-        full_carry = F.lit(True)
-        for f in PRICE_FIELDS:
-            full_carry = full_carry & F.col(f"c_{f}").isNotNull()
-        starts = starts.withColumn("w", F.when(full_carry, F.col("w")).otherwise(F.lit(0)))
+        # It is looked for in the recent bar months first; only symbols without
+        # a full carry there are looked up over their whole history.
+        starts = cut_lineage(starts)
+        first_start = starts.agg(F.min("w").alias("w")).first().w
+        if first_start is None:
+            return None
+        first_date = sessions_row.select(F.element_at("sessions", first_start + 1).alias("d")).first().d
+        recent = on_clean.where(F.col("bar_month") >= month_key(F.lit(first_date - dt.timedelta(days=92))))
+        starts = cut_lineage(_with_carry(starts, recent))
+        missing = starts.where(~_full_carry() & (F.col("w") > 0)).select("symbol", "w")
+        older = _with_carry(missing, on_clean)
+        starts = starts.join(older.select("symbol", *[F.col(f"c_{f}").alias(f"o_{f}") for f in PRICE_FIELDS]),
+                             "symbol", "left").select(
+            "symbol", "w", *[F.coalesce(f"c_{f}", f"o_{f}").alias(f"c_{f}") for f in PRICE_FIELDS])
+        starts = starts.withColumn("w", F.when(_full_carry(), F.col("w")).otherwise(F.lit(0)))
 
         skeleton = starts.select("symbol", *[f"c_{f}" for f in PRICE_FIELDS], "w",
                                  F.explode(F.sequence(F.col("w"), new_last)).alias("session"))
-        values = on_clean.select("symbol", "session", *PRICE_FIELDS, F.lit(True).alias("__seen"))
+        values = on_clean.where(F.col("bar_month") >= month_key(F.lit(first_date))).select(
+            "symbol", "session", *PRICE_FIELDS, F.lit(True).alias("__seen"))
         rows = skeleton.join(values, ["symbol", "session"], "left")
         w = Window.partitionBy("symbol").orderBy("session")
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
