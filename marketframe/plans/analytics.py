@@ -11,7 +11,7 @@ from marketframe.operators.bollinger import band_crossings as crossings
 from marketframe.operators.bollinger import bollinger
 from marketframe.operators.returns import cumulative_growth, daily_returns as with_returns
 from marketframe.operators.returns import normalize
-from marketframe.operators.stats import series_stats
+from marketframe.operators.stats import max_drawdown, series_stats
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import BOLLINGER_CTE, RETURNS_CTE, with_market
 
@@ -131,28 +131,14 @@ def daily_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deepest peak-to-trough fall of every symbol's adjusted close.
-
-    ``drawdown`` of a session is close over the running peak minus 1. The
-    maximum drawdown is the lowest of them (0 for a series that never
-    falls); ties go to the earliest trough. The peak is the latest session at
-    or before the trough whose close equals the running peak. One window pass
-    per symbol (the panel is already partitioned by symbol) and one grouped
-    aggregate with partial aggregation.
-    """
+    """Deepest peak-to-trough fall of every symbol's adjusted close, with its
+    peak and trough sessions (see :func:`marketframe.operators.stats.max_drawdown`).
+    The panel is already partitioned by symbol, so the running window needs
+    no further exchange."""
     panel = Market(spark, data_dir).panel()
-    run = Window.partitionBy("symbol").orderBy("session").rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    peak = F.max(F.struct(F.col("close").alias("c"), F.col("session_date").alias("d"))).over(run)
-    staged = panel.select("symbol", "session_date", "close", peak.alias("peak")).withColumn(
-        "drawdown", F.try_divide(F.col("close"), F.col("peak.c")) - F.lit(1.0))
-    worst = F.min(F.struct(
-        F.col("drawdown").alias("dd"), F.col("session_date").alias("trough_date"),
-        F.col("close").alias("trough_close"), F.col("peak.d").alias("peak_date"),
-        F.col("peak.c").alias("peak_close")))
-    out = staged.where(F.col("drawdown").isNotNull()).groupBy("symbol").agg(worst.alias("w"))
-    return out.select("symbol", F.col("w.dd").alias("max_drawdown"), "w.peak_date", "w.peak_close",
-                      "w.trough_date", "w.trough_close")
+    dd = max_drawdown(panel, ["symbol"], "session", "close", "session_date")
+    return dd.select("symbol", "max_drawdown", "peak_date", F.col("peak_value").alias("peak_close"),
+                     "trough_date", F.col("trough_value").alias("trough_close"))
 
 
 # --- Reference statements (DuckDB) of the jobs above, used by the tests. ---

@@ -17,7 +17,7 @@ from marketframe.operators.ledger import (
     price_orders,
 )
 from marketframe.operators.ordering import number_rows
-from marketframe.operators.stats import series_stats
+from marketframe.operators.stats import max_drawdown, series_stats
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import with_market
 from marketframe.sources.bars import closed_dates, on_session
@@ -197,6 +197,22 @@ def ledger_benchmark_overlay(spark: SparkSession, data_dir: str,
     return over.select("portfolio_id", "session_date", "value", "benchmark_value")
 
 
+def ledger_drawdowns(spark: SparkSession, data_dir: str,
+                     benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Deepest fall of each ledger's daily value, beside the benchmark's deepest
+    fall over the same sessions. Both series are measured in one pass: the
+    benchmark close is broadcast by session (one row per session)."""
+    m = Market(spark, data_dir, benchmark)
+    bench = m.benchmark_close(out="bench").select("session", "bench")
+    vals = Ledgers(m).values().join(F.broadcast(bench), "session", "inner")
+    own = max_drawdown(vals, ["portfolio_id"], "session", "value", "session_date")
+    ref = max_drawdown(vals, ["portfolio_id"], "session", "bench", "session_date").select(
+        "portfolio_id", F.col("max_drawdown").alias("benchmark_max_drawdown"))
+    return own.join(ref, "portfolio_id", "inner").select(
+        "portfolio_id", "max_drawdown", "peak_date", "peak_value", "trough_date", "trough_value",
+        "benchmark_max_drawdown")
+
+
 def top_ledgers_by_return(spark: SparkSession, data_dir: str, k: int = 20,
                           benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """The ``k`` ledgers with the highest total return (a top-k report).
@@ -370,3 +386,29 @@ SELECT symbol, count(*) AS orders, count(DISTINCT portfolio_id) AS ledgers,
        sum(CASE WHEN side = 'Sell' THEN quantity ELSE 0 END) AS sold,
        min(order_date) AS first_date, max(order_date) AS last_date
 FROM valid GROUP BY symbol"""
+
+# Deepest fall of series ``{src}(k, t, d, x)``: lowest x / running max - 1, earliest trough.
+DRAWDOWN_SQL = """
+SELECT k, max_drawdown,
+       (SELECT max(s2.d) FROM {src} s2 WHERE s2.k = w.k AND s2.t <= w.t AND s2.x = w.peak_value)
+         AS peak_date,
+       peak_value, trough_date, trough_value
+FROM (SELECT k, t, d AS trough_date, x AS trough_value, peak AS peak_value, dd AS max_drawdown,
+             row_number() OVER (PARTITION BY k ORDER BY dd, t) AS rn
+      FROM (SELECT k, t, d, x, max(x) OVER w AS peak, x / nullif(max(x) OVER w, 0) - 1 AS dd
+            FROM {src} WINDOW w AS (PARTITION BY k ORDER BY t
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+      WHERE dd IS NOT NULL) w
+WHERE rn = 1"""
+
+LEDGER_DRAWDOWNS_SQL = with_market(VALID_ORDERS_CTE, VALUES_CTE) + """,
+bench AS (SELECT c.session, coalesce(p.close, 1.0) AS close FROM cal c
+          LEFT JOIN panel p ON p.session = c.session AND p.symbol = 'IXF'),
+vs AS (SELECT portfolio_id AS k, session AS t, session_date AS d, value AS x FROM vals),
+bs AS (SELECT v.portfolio_id AS k, v.session AS t, v.session_date AS d, b.close AS x
+       FROM vals v JOIN bench b USING (session)),
+d1 AS (""" + DRAWDOWN_SQL.format(src="vs") + """),
+d2 AS (""" + DRAWDOWN_SQL.format(src="bs") + """)
+SELECT d1.k AS portfolio_id, d1.max_drawdown, d1.peak_date, d1.peak_value, d1.trough_date,
+       d1.trough_value, d2.max_drawdown AS benchmark_max_drawdown
+FROM d1 JOIN d2 USING (k)"""

@@ -52,6 +52,12 @@ def received_day(col: str = "received_at"):
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(DAY_MICROS)).cast("int"))
 
 
+def day_start(day: dt.date) -> F.Column:
+    """Midnight UTC of ``day`` as a timestamp literal (constant folded, so a
+    comparison with ``received_at`` reaches the Parquet scan as a filter)."""
+    return F.timestamp_micros(F.lit((day - EPOCH).days * DAY_MICROS))
+
+
 def month_key(date_col) -> F.Column:
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
@@ -146,7 +152,8 @@ class PanelStore:
     def panel(self) -> DataFrame:
         return self.spark.read.parquet(self.panel_path).select(*PANEL_COLUMNS)
 
-    def merge_clean(self, rows: DataFrame, batch_key: int) -> None:
+    def merge_clean(self, rows: DataFrame, batch_key: int) -> list[int]:
+        """Merge a batch into ``clean``; returns the bar months it touched."""
         batch = batch_versions(rows)
         months = [r.m for r in batch.select(month_key(F.col("bar_date")).alias("m")).distinct().collect()]
         if exists(self.clean_path, self.spark):
@@ -155,6 +162,7 @@ class PanelStore:
             stored = self.spark.createDataFrame([], batch.schema.add("applied_batch", "long"))
         merged = cut_lineage(merge_versions(stored, batch, batch_key))
         _overwrite_partitions(merged, "bar_month", self.clean_path)
+        return months
 
     def rebuild_panel(self, sessions_row: DataFrame) -> DataFrame:
         clean = self.clean().select(*BAR_COLUMNS)
@@ -162,7 +170,8 @@ class PanelStore:
         panel.write.mode("overwrite").partitionBy("month").parquet(self.panel_path)
         return self.panel().select("symbol").distinct().withColumn("start", F.lit(0))
 
-    def patch_panel(self, sessions_row: DataFrame, batch_key: int, old_hi: dt.date) -> DataFrame | None:
+    def patch_panel(self, sessions_row: DataFrame, batch_key: int, old_hi: dt.date,
+                    months: list[int]) -> DataFrame | None:
         """Recompute the rows a batch can change; returns (symbol, start) of the
         patched rows, or None when nothing changed."""
         spark = self.spark
@@ -175,7 +184,7 @@ class PanelStore:
         clean = self.clean()
         on_clean = clean.join(calendar, "bar_date", "inner")
 
-        changed = clean.where(F.col("applied_batch") == F.lit(batch_key))
+        changed = clean.where(F.col("bar_month").isin(months) & (F.col("applied_batch") == F.lit(batch_key)))
         on_changed = changed.join(calendar, "bar_date", "inner").groupBy("symbol").agg(
             F.min("session").alias("w"))
         near = [month_key(F.lit(old_hi)), month_key(F.date_sub(F.lit(old_hi), 7))]
@@ -255,13 +264,13 @@ class PanelStore:
         else:
             lo = span.lo if prev is None else min(prev[1], span.lo)
             hi = span.hi if prev is None else max(prev[2], span.hi)
-            self.merge_clean(rows, batch_key)
+            months = self.merge_clean(rows, batch_key)
         sessions_row = cut_lineage(sessions_between(self.spark, lo, hi, self.holidays))
         region = None
         if prev is None or lo < prev[1]:
             region = self.rebuild_panel(sessions_row)
         elif span.lo is not None:
-            region = self.patch_panel(sessions_row, batch_key, prev[2])
+            region = self.patch_panel(sessions_row, batch_key, prev[2], months)
         record = self.spark.createDataFrame([(batch_key, lo, hi)], "batch_key long, lo date, hi date")
         record.write.mode("overwrite").parquet(f"{self.progress_path}/batch={batch_key}")
         return region
@@ -270,9 +279,9 @@ class PanelStore:
 def pending_days(bars: DataFrame, after: dt.date | None) -> list[dt.date]:
     """Received days not yet applied, oldest first (one entry per calendar day of
     the feed, a list bounded by the covered time span)."""
-    days = bars.select(received_day().alias("d")).distinct()
     if after is not None:
-        days = days.where(F.col("d") > F.lit(after))
+        bars = bars.where(F.col("received_at") >= day_start(after + dt.timedelta(days=1)))
+    days = bars.select(received_day().alias("d")).distinct()
     return sorted(r.d for r in days.collect())
 
 
@@ -300,11 +309,9 @@ def incremental_panel_update(spark: SparkSession, data_dir: str, out_dir: str |
     groups += days
     last = EPOCH + dt.timedelta(days=prev[0]) if prev else None
     for day in groups:
-        lo_ts = F.lit(-1 if last is None else (last - dt.date(1970, 1, 1)).days + 1)
-        hi_ts = F.lit((day - dt.date(1970, 1, 1)).days + 1)
-        micros = F.unix_micros("received_at")
-        rows = bars.where((micros >= lo_ts * DAY_MICROS if last is not None else F.lit(True))
-                          & (micros < hi_ts * DAY_MICROS))
+        rows = bars.where(F.col("received_at") < day_start(day + dt.timedelta(days=1)))
+        if last is not None:
+            rows = rows.where(F.col("received_at") >= day_start(last + dt.timedelta(days=1)))
         store.apply(rows, (day - EPOCH).days)
         last = day
     if exists(store.panel_path, spark):

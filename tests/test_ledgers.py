@@ -9,6 +9,7 @@ from marketframe.plans import ledgers
 from tests.support import assert_same, sql_frame
 
 CASES = [
+    (ledgers.ledger_drawdowns, ledgers.LEDGER_DRAWDOWNS_SQL, ["portfolio_id"]),
     (ledgers.sort_orders, ledgers.SORT_ORDERS_SQL, ["portfolio_id", "seq"]),
     (ledgers.ledger_scope, ledgers.LEDGER_SCOPE_SQL, ["portfolio_id", "symbol"]),
     (ledgers.priced_orders, ledgers.PRICED_ORDERS_SQL,
