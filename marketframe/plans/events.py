@@ -129,6 +129,17 @@ def list_event_study(spark: SparkSession, data_dir: str, threshold: float = 5.0,
     return event_profile(paths.join(members, "symbol", "inner"), keys=("list_name",))
 
 
+def event_study_by_year(spark: SparkSession, data_dir: str, threshold: float = 5.0, before: int = 20,
+                        after: int = 20, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Price-drop profile per calendar year of the event, to see whether the
+    signal's average path changes over time. The year is a grouping key of
+    the same partial aggregate as the overall profile."""
+    m = Market(spark, data_dir, benchmark)
+    paths = event_paths(drop_flags(m, threshold), "is_event", m.last_session, before, after)
+    dated = paths.withColumn("event_year", F.year("event_date"))
+    return event_profile(dated, keys=("event_year",))
+
+
 def drop_orders(m: Market, threshold: float = 5.0, hold: int = 5, quantity: int = 100) -> DataFrame:
     ev = detect_drops(m.panel(), threshold).select("symbol", "session")
     return events_to_orders(ev, m.sessions_row.scalar(), hold, quantity)
@@ -282,3 +293,8 @@ ev AS (
 
 BOLLINGER_ORDERS_SQL = with_market(BOLLINGER_CTE, BOLLINGER_EVENTS_CTE) + """,
 ev AS (SELECT symbol, session FROM flags WHERE in_a),""" + ORDERS_FROM_EVENTS
+
+EVENT_STUDY_BY_YEAR_SQL = with_market(RETURNS_CTE, NEUTRAL_CTE, DROP_EVENTS_CTE, PATHS_CTE) + """
+SELECT CAST(year(event_date) AS INTEGER) AS event_year, "offset", avg(path) AS mean_path,
+       stddev_pop(path) AS deviation, count(*) AS events
+FROM paths GROUP BY year(event_date), "offset" """

@@ -9,6 +9,7 @@ from marketframe.plans import events
 from tests.support import assert_same, sql_frame
 
 CASES = [
+    (events.event_study_by_year, events.EVENT_STUDY_BY_YEAR_SQL, ["event_year", "offset"]),
     (events.price_drop_events, events.PRICE_DROP_EVENTS_SQL, ["symbol", "session_date"]),
     (events.bollinger_events, events.BOLLINGER_EVENTS_SQL, ["symbol", "session_date"]),
     (events.threshold_sweep, events.THRESHOLD_SWEEP_SQL, ["threshold"]),
