@@ -154,13 +154,14 @@ class PanelStore:
 
     def merge_clean(self, rows: DataFrame, batch_key: int) -> list[int]:
         """Merge a batch into ``clean``; returns the bar months it touched."""
-        batch = batch_versions(rows)
+        batch = cut_lineage(batch_versions(rows))
         months = [r.m for r in batch.select(month_key(F.col("bar_date")).alias("m")).distinct().collect()]
         if exists(self.clean_path, self.spark):
             stored = self.clean().where(F.col("bar_month").isin(months)).drop("bar_month")
+            merged = cut_lineage(merge_versions(stored, batch, batch_key))
         else:
-            stored = self.spark.createDataFrame([], batch.schema.add("applied_batch", "long"))
-        merged = cut_lineage(merge_versions(stored, batch, batch_key))
+            merged = batch.withColumns({"applied_batch": F.lit(batch_key).cast("long"),
+                                        "bar_month": month_key(F.col("bar_date"))})
         _overwrite_partitions(merged, "bar_month", self.clean_path)
         return months
 
