@@ -110,3 +110,24 @@ def test_alert_stream_matches_batch_crossings(spark, odd_dir, scratch):
         window = [latest.get(r.symbol, {}).get(k) for k in range(s - 19, s + 1)]
         window = [w for w in window if w is not None]
         assert r.as_of.replace(tzinfo=None) == max(window).to_pydatetime().replace(tzinfo=None)
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir, scratch):
+    """A batch applied a second time (a restart after a stop inside it) leaves
+    the clean-bar store and the panel as they were."""
+    from marketframe.sources.tables import read_table
+    from marketframe.streaming.panel import EPOCH, PanelStore, day_start
+
+    days = sorted({ts.date() for ts in pq.read_table(f"{odd_dir}/bars.parquet")
+                   .column("received_at").to_pylist()})
+    stop = days[len(days) // 2]
+    out = f"{scratch}/state"
+    incremental_panel_update(spark, odd_dir, out_dir=out, catch_up_until=2, through=stop)
+    expected = panel_received_through(odd_dir, stop)
+    store = PanelStore(spark, out, read_table(spark, odd_dir, "holidays"))
+    bars = read_table(spark, odd_dir, "bars")
+    rows = bars.where((bars.received_at >= day_start(stop)) & (bars.received_at < day_start(stop + dt.timedelta(days=1))))
+    clean_before = sorted(tuple(r) for r in store.clean().collect())
+    store.apply(rows, (stop - EPOCH).days)
+    assert sorted(tuple(r) for r in store.clean().collect()) == clean_before
+    assert_same(store.panel(), expected, ["symbol", "session_date"])
