@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.shingles import word_hashes
+from marketframe.llm.tables import id_set, stored
 
 #: Word offsets that each seed reads; the offsets left out may hold any word.
 MASKS = ((0, 1, 2, 4, 6, 7, 9), (0, 2, 3, 5, 8, 9))
@@ -51,8 +52,9 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = words.select("doc_id", F.posexplode(F.transform("w", seeds)[0]).alias("i", "pair"))
     found = windows.select("doc_id", "i", F.explode("pair").alias("seed")).join(known, "seed")
     places = found.select("doc_id", "item_id", (F.col("i") - F.col("at")).alias("start")).distinct()
+    places = stored(places)
 
-    near = texts.join(places, "doc_id").join(items, "item_id")
+    near = texts.join(id_set(places.select("doc_id")), "doc_id", "left_semi").join(places, "doc_id").join(items, "item_id")
     near = near.select("doc_id", "item_id", "start", "item", F.array(word_hashes(F.col("text"))).alias("w"))
     equal = F.transform(
         "w",

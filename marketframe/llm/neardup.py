@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.graph import components, linked_rows
 from marketframe.llm.shingles import fingerprint, shingle_hashes, word_hashes
-from marketframe.llm.tables import stored
+from marketframe.llm.tables import id_set, stored
 
 TREES = 24
 DEPTH = 8
@@ -141,7 +141,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
     )
     task = F.when(F.col("blocks") > 1, F.xxhash64("component", "left", "right")).otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks)))
-    dealt = documents.select("doc_id", "text").join(paired.withColumn("task", task), "doc_id").repartition("task")
+    texts = documents.select("doc_id", "text").join(id_set(members.select("doc_id")), "doc_id", "left_semi")
+    dealt = texts.join(paired.withColumn("task", task), "doc_id").repartition("task")
     dealt = dealt.select("task", "component", "left", "right", "block", "node", "copies", word_hashes(F.col("text")).alias("words"))
     links = stored(dealt.groupBy("task").applyInPandas(_verifier(similarity), "node long, links long, root long"))
 

@@ -23,6 +23,19 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Ids up to this number are sent to every executor (about 50 MB); more are joined by shuffling.
+BROADCAST_IDS = 2_000_000
+
+
+def id_set(ids: DataFrame) -> DataFrame:
+    """Distinct rows of ``ids`` to filter a table of texts by.
+
+    Counted first: if there are few, the texts stay where they are read.
+    """
+    ids = stored(ids.distinct())
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
