@@ -15,7 +15,7 @@ from marketframe.llm.contamination import leaked_passages
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.neardup import near_duplicates
 from marketframe.llm.sharding import assign_shards
-from marketframe.llm.tables import read_documents, stored, with_labels
+from marketframe.llm.tables import id_set, read_documents, stored, with_labels
 from marketframe.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 24
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate class; rows that repeat an id and its text stay once."""
-    others = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    others = id_set(near_duplicates(docs).filter("not kept").select("doc_id"))
     left = docs.join(others, "doc_id", "left_anti")
     if docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
         return left.select(docs.columns)
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     leaked = leaked_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(id_set(leaked.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
