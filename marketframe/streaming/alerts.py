@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from marketframe.operators.bollinger import band_crossings, bollinger
 from marketframe.sources.tables import BARS, read_table
-from marketframe.streaming.common import file_stream, read_or_empty, state_dir
+from marketframe.streaming.common import file_stream, read_or_empty, source_path, state_dir
 from marketframe.streaming.panel import PanelStore
 from marketframe.workspace import cut_lineage
 
@@ -69,12 +69,12 @@ def current_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bollinger_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            source_dir: str | None = None, source_glob: str = "bars.parquet",
+                            source_dir: str | None = None, source_glob: str | None = None,
                             max_files_per_trigger: int | None = None, lookback: int = 20,
                             width: float = 1.0, level: float = 1.0) -> DataFrame:
     """Run the bar stream over every file not yet read, then return the current alerts."""
-    source_dir = source_dir or data_dir
-    base = state_dir(spark, "bollinger_alerts_stream", f"{source_dir}/{source_glob}", out_dir)
+    source = source_path(source_dir or data_dir, source_glob, "bars")
+    base = state_dir(spark, "bollinger_alerts_stream", source, out_dir)
     store = PanelStore(spark, f"{base}/store", read_table(spark, data_dir, "holidays"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +88,7 @@ def bollinger_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | N
         region_alerts(store, region, lookback, width, level).write.mode("overwrite").parquet(
             f"{base}/log/batch_id={batch_id}")
 
-    stream = file_stream(spark, BARS, source_dir, source_glob, max_files_per_trigger)
+    stream = file_stream(spark, BARS, source, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{base}/_checkpoints/bars")
              .trigger(availableNow=True).start())

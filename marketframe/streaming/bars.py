@@ -12,8 +12,8 @@ folder, so a restart neither loses nor double-counts rows, and a row that
 arrives after a newer version of its key cannot win, because the state keeps
 the greatest arrival time.
 
-The current table is the newest change of every key; the job compacts the
-log into ``table`` after each run.
+The current table is the newest change of every key; the job writes it to
+``table`` after each run. The log itself is kept.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import nan_to_null, weekday_session_day
 from marketframe.sources.bars import BAR_COLUMNS, PRICE_FIELDS
 from marketframe.sources.tables import BARS, read_table
-from marketframe.streaming.common import file_stream, read_or_empty, state_dir
+from marketframe.streaming.common import file_stream, read_or_empty, source_path, state_dir
 
 CLEAN_COLUMNS = BAR_COLUMNS + ("versions",)
 
@@ -63,17 +63,17 @@ def _changes_schema(spark: SparkSession):
 
 
 def bars_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       source_dir: str | None = None, source_glob: str = "bars.parquet",
+                       source_dir: str | None = None, source_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the bar stream over every file not yet read, then return the current table.
 
     ``source_dir``/``source_glob`` name the feed files (default: the bar
     table of ``data_dir``); ``data_dir`` supplies the holiday list.
     """
-    source_dir = source_dir or data_dir
-    base = state_dir(spark, "bars_stream_upsert", f"{source_dir}/{source_glob}", out_dir)
+    source = source_path(source_dir or data_dir, source_glob, "bars")
+    base = state_dir(spark, "bars_stream_upsert", source, out_dir)
     holidays = read_table(spark, data_dir, "holidays")
-    stream = file_stream(spark, BARS, source_dir, source_glob, max_files_per_trigger)
+    stream = file_stream(spark, BARS, source, max_files_per_trigger)
     flagged = session_flagged(stream, holidays)
 
     quarantine = (flagged.where(~F.col("on_session")).drop("on_session")

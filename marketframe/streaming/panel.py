@@ -1,32 +1,22 @@
-"""Incremental maintenance of the filled panel as bars arrive day by day.
-
-Bars are applied in batches by the UTC day on which they were received,
-oldest first. Two tables are kept in the job's folder:
-
-* ``clean``: the latest version of every (symbol, bar_date) seen so far,
-  partitioned by bar month, with the key of the batch that last changed it;
-* ``panel``: the filled panel, partitioned by session month.
-
-A batch is merged into ``clean`` by rewriting only the bar months it touches
-(dynamic partition overwrite): a key takes the batch version when it was
-received later, the field-wise largest non-null value on equal arrival
-times, and keeps its stored version otherwise. Keys already changed by this
-batch are left alone, so replaying a batch after a stop changes nothing.
-Batch keys only grow: the received day (days since 1970) for daily batches,
-the micro-batch number for a stream.
-
-The panel is then patched where values can change. For each symbol with a
-changed bar on a session, rows from its earliest changed session onward are
-recomputed, starting from the last non-null value of each field before that
-session (the forward-fill carry). When some field has no earlier value the
-change can alter a leading gap, and the symbol is recomputed from session 0.
-When the span grows at the end, every other symbol gains the new sessions
-filled from its last row. Only the session months holding patched rows are
-rewritten. If the span grows at the start, session numbers shift and the
-panel is rebuilt from ``clean``.
-
-A progress record per applied batch (its key and the covered span) is written
-last, so a restart resumes after the last completed batch.
+"""Incremental maintenance of the filled panel as bars arrive.
+
+A batch holds rows received since the last one. What it changes is added to
+three logs in the job's folder, each batch in folders of its own:
+
+* ``clean``: the batch's latest version of every (symbol, bar_date) in it. The
+  current version of a bar is the latest over all batches, by the same rule.
+* ``panel``: the panel rows that the batch adds or changes. The current row of
+  a (symbol, session) is the one of the newest batch.
+* ``carry``: each symbol's last known value of every field, all symbols anew.
+
+New sessions of a symbol are filled from its carry row alone. Only symbols with
+a bar on or before the last known session, with the first value ever of a
+field, or without a carry row are computed again, each from all its bars. If
+the calendar grows at its start, session numbers shift and all symbols are.
+
+A progress record is written last. Readers only see batches up to the newest
+record, and a batch that was stopped halfway is written again in full, so a
+stop at any point loses nothing and counts nothing twice.
 """
 
 from __future__ import annotations
@@ -35,11 +25,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.functions.columns import nan_to_null, weekday_session_day
 from marketframe.operators.panel import PANEL_COLUMNS, panel_from_clean
 from marketframe.sources.bars import BAR_COLUMNS, PRICE_FIELDS
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import BARS, read_table, table_path
 from marketframe.streaming.common import state_dir
 from marketframe.workspace import cut_lineage, exists
 
@@ -58,44 +49,15 @@ def day_start(day: dt.date) -> F.Column:
     return F.timestamp_micros(F.lit((day - EPOCH).days * DAY_MICROS))
 
 
-def month_key(date_col) -> F.Column:
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
-
-
-def batch_versions(rows: DataFrame) -> DataFrame:
-    """Latest version per key within one batch (same rule as the clean feed)."""
-    aggs = [F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("versions")]
+def batch_versions(rows: DataFrame, versions: F.Column) -> DataFrame:
+    """Latest version per key (same rule as the clean feed), with the number of raw rows."""
+    aggs = [F.max("received_at").alias("received_at"), versions.alias("versions")]
     for f in PRICE_FIELDS:
         latest = F.max(F.struct(F.col("received_at").alias("t"), nan_to_null(f).alias("v")))
         aggs.append(latest.getField("v").alias(f))
     return rows.groupBy("symbol", "bar_date").agg(*aggs)
 
 
-def merge_versions(stored: DataFrame, batch: DataFrame, batch_key: int) -> DataFrame:
-    """Stored clean rows merged with a batch's versions (full outer join on the key)."""
-    o, n = stored.alias("o"), batch.alias("n")
-    j = o.join(n, ["symbol", "bar_date"], "full_outer")
-    ot, nt = F.col("o.received_at"), F.col("n.received_at")
-    fresh = F.col("n.versions").isNotNull() & (
-        F.col("o.versions").isNull() | (F.col("o.applied_batch") < F.lit(batch_key)))
-    cols = {}
-    for f in PRICE_FIELDS:
-        merged = (F.when(F.col("o.versions").isNull(), F.col(f"n.{f}"))
-                  .when(nt > ot, F.col(f"n.{f}"))
-                  .when(nt == ot, F.greatest(F.col(f"o.{f}"), F.col(f"n.{f}")))
-                  .otherwise(F.col(f"o.{f}")))
-        cols[f] = F.when(fresh, merged).otherwise(F.col(f"o.{f}"))
-    return j.select(
-        "symbol", "bar_date",
-        *[cols[f].alias(f) for f in PRICE_FIELDS],
-        F.when(fresh, F.greatest(ot, nt)).otherwise(ot).alias("received_at"),
-        F.when(fresh, F.coalesce(F.col("o.versions"), F.lit(0)) + F.col("n.versions"))
-        .otherwise(F.col("o.versions")).alias("versions"),
-        F.when(fresh, F.lit(batch_key)).otherwise(F.col("o.applied_batch")).alias("applied_batch"),
-        month_key(F.col("bar_date")).alias("bar_month"),
-    )
-
-
 def sessions_between(spark: SparkSession, lo: dt.date, hi: dt.date, holidays: DataFrame) -> DataFrame:
     """One row with ``sessions``: weekdays in [lo, hi] that are not holidays."""
     closed = holidays.select(F.collect_set("closed_on")).scalar()
@@ -103,220 +65,163 @@ def sessions_between(spark: SparkSession, lo: dt.date, hi: dt.date, holidays: Da
     return spark.range(1).select(F.sort_array(F.array_except(weekdays, closed)).alias("sessions"))
 
 
-def _with_carry(starts: DataFrame, clean_rows: DataFrame) -> DataFrame:
-    """``starts`` (symbol, w) with ``c_<field>``: the field's last non-null clean
-    value before session ``w`` among ``clean_rows``."""
-    aggs = [F.max_by(F.col(f), F.when((F.col("session") < F.col("w")) & F.col(f).isNotNull(),
-                                      F.col("session"))).alias(f"c_{f}") for f in PRICE_FIELDS]
-    carries = clean_rows.join(starts.select("symbol", "w"), "symbol", "inner").groupBy("symbol").agg(*aggs)
-    return starts.select("symbol", "w").join(carries, "symbol", "left")
-
-
-def _full_carry():
-    full = F.lit(True)
-    for f in PRICE_FIELDS:
-        full = full & F.col(f"c_{f}").isNotNull()
-    return full
-
-
-def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+LOGGED_BARS = T.StructType([*BARS.fields, T.StructField("versions", T.LongType())])
+CARRY = T.StructType([T.StructField("symbol", T.StringType()), *[T.StructField(f, T.DoubleType()) for f in PRICE_FIELDS]])
+PANEL = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("session_date", T.DateType()),
+    T.StructField("session", T.IntegerType()), *[T.StructField(f, T.DoubleType()) for f in PRICE_FIELDS],
+    T.StructField("observed", T.BooleanType()),
+])
+PROGRESS = T.StructType([
+    T.StructField("batch_key", T.LongType()), T.StructField("lo", T.DateType()),
+    T.StructField("hi", T.DateType()), T.StructField("received_at", T.TimestampType()),
+])
 
 
 class PanelStore:
-    """The clean-bar and panel tables of one job folder."""
+    """The logs of one job folder."""
 
     def __init__(self, spark: SparkSession, base: str, holidays: DataFrame):
         self.spark = spark
         self.base = base
         self.holidays = holidays
-        self.clean_path = f"{base}/clean"
-        self.panel_path = f"{base}/panel"
-        self.progress_path = f"{base}/progress"
+
+    def _log(self, name: str, schema: T.StructType, through: int) -> DataFrame:
+        """All batches of a log up to ``through``, with their ``batch``."""
+        path = f"{self.base}/{name}"
+        if not exists(path, self.spark):
+            return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        return self.spark.read.schema(full).parquet(path).where(F.col("batch") <= through)
+
+    def _write(self, df: DataFrame, name: str, batch_key: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.base}/{name}/batch={batch_key}")
 
     def last_progress(self, before: int | None = None):
-        """(batch key, lo, hi) of the last completed batch (with a key below
-        ``before`` if given), or None."""
-        if not exists(self.progress_path, self.spark):
-            return None
-        done = self.spark.read.parquet(self.progress_path)
-        if before is not None:
-            done = done.where(F.col("batch_key") < F.lit(before))
-        row = done.orderBy(F.desc("batch_key")).first()
-        return (row.batch_key, row.lo, row.hi) if row else None
+        """Record of the last completed batch (with a key below ``before`` if given), or None."""
+        last = (1 << 62) if before is None else before - 1
+        return self._log("progress", PROGRESS, last).orderBy(F.desc("batch_key")).first()
+
+    def _through(self) -> int:
+        done = self.last_progress()
+        return done.batch_key if done else -1
 
-    def clean(self) -> DataFrame:
-        return self.spark.read.parquet(self.clean_path)
+    def clean(self, through: int | None = None) -> DataFrame:
+        """Latest version of every bar received so far."""
+        log = self._log("clean", LOGGED_BARS, self._through() if through is None else through)
+        return batch_versions(log, F.sum("versions")).select(*BAR_COLUMNS, "versions")
 
     def panel(self) -> DataFrame:
-        return self.spark.read.parquet(self.panel_path).select(*PANEL_COLUMNS)
-
-    def merge_clean(self, rows: DataFrame, batch_key: int) -> list[int]:
-        """Merge a batch into ``clean``; returns the bar months it touched."""
-        batch = cut_lineage(batch_versions(rows))
-        months = [r.m for r in batch.select(month_key(F.col("bar_date")).alias("m")).distinct().collect()]
-        if exists(self.clean_path, self.spark):
-            stored = self.clean().where(F.col("bar_month").isin(months)).drop("bar_month")
-            merged = cut_lineage(merge_versions(stored, batch, batch_key))
-        else:
-            merged = batch.withColumns({"applied_batch": F.lit(batch_key).cast("long"),
-                                        "bar_month": month_key(F.col("bar_date"))})
-        _overwrite_partitions(merged, "bar_month", self.clean_path)
-        return months
-
-    def rebuild_panel(self, sessions_row: DataFrame) -> DataFrame:
-        clean = self.clean().select(*BAR_COLUMNS)
-        panel = panel_from_clean(clean, sessions_row).withColumn("month", month_key(F.col("session_date")))
-        panel.write.mode("overwrite").partitionBy("month").parquet(self.panel_path)
-        return self.panel().select("symbol").distinct().withColumn("start", F.lit(0))
-
-    def patch_panel(self, sessions_row: DataFrame, batch_key: int, old_hi: dt.date,
-                    months: list[int]) -> DataFrame | None:
-        """Recompute the rows a batch can change; returns (symbol, start) of the
-        patched rows, or None when nothing changed."""
-        spark = self.spark
-        sessions = sessions_row.scalar()
-        counts = sessions_row.select(
-            F.size("sessions").alias("n"),
-            F.size(F.filter("sessions", lambda d: d <= F.lit(old_hi))).alias("old")).first()
-        new_last, old_last = F.lit(counts.n - 1), F.lit(counts.old - 1)
-        calendar = F.broadcast(sessions_row.select(F.posexplode("sessions").alias("session", "bar_date")))
-        clean = self.clean()
-        on_clean = clean.join(calendar, "bar_date", "inner")
-
-        changed = clean.where(F.col("bar_month").isin(months) & (F.col("applied_batch") == F.lit(batch_key)))
-        on_changed = changed.join(calendar, "bar_date", "inner").groupBy("symbol").agg(
-            F.min("session").alias("w"))
-        near = [month_key(F.lit(old_hi)), month_key(F.date_sub(F.lit(old_hi), 7))]
-        stored_last = (spark.read.parquet(self.panel_path).where(F.col("month").isin(*near))
-                       .where(F.col("session") == old_last).select(*PANEL_COLUMNS))
-        new_symbols = changed.select("symbol").distinct().join(
-            stored_last.select("symbol"), "symbol", "left_anti").withColumn("w", F.lit(0))
-        # Sessions after the old span end are new for every symbol, so a touched
-        # symbol is recomputed from there at the latest.
-        starts = on_changed.unionByName(new_symbols).groupBy("symbol").agg(
-            F.least(F.min("w"), old_last + 1).alias("w"))
-
-        # Forward-fill carry: last non-null value of each field before the start.
-        # It is looked for in the recent bar months first; only symbols without
-        # a full carry there are looked up over their whole history.
-        starts = cut_lineage(starts)
-        first_start = starts.agg(F.min("w").alias("w")).first().w
-        if first_start is None:
-            return None
-        first_date = sessions_row.select(F.element_at("sessions", first_start + 1).alias("d")).first().d
-        recent = on_clean.where(F.col("bar_month") >= month_key(F.lit(first_date - dt.timedelta(days=92))))
-        starts = cut_lineage(_with_carry(starts, recent))
-        missing = starts.where(~_full_carry() & (F.col("w") > 0)).select("symbol", "w")
-        older = _with_carry(missing, on_clean)
-        starts = starts.join(older.select("symbol", *[F.col(f"c_{f}").alias(f"o_{f}") for f in PRICE_FIELDS]),
-                             "symbol", "left").select(
-            "symbol", "w", *[F.coalesce(f"c_{f}", f"o_{f}").alias(f"c_{f}") for f in PRICE_FIELDS])
-        starts = starts.withColumn("w", F.when(_full_carry(), F.col("w")).otherwise(F.lit(0)))
-
-        skeleton = starts.select("symbol", *[f"c_{f}" for f in PRICE_FIELDS], "w",
-                                 F.explode(F.sequence(F.col("w"), new_last)).alias("session"))
-        values = on_clean.where(F.col("bar_month") >= month_key(F.lit(first_date))).select(
-            "symbol", "session", *PRICE_FIELDS, F.lit(True).alias("__seen"))
-        rows = skeleton.join(values, ["symbol", "session"], "left")
-        w = Window.partitionBy("symbol").orderBy("session")
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        recomputed = rows.select(
-            "symbol",
-            F.element_at(sessions, F.col("session") + 1).alias("session_date"),
-            F.col("session").cast("int").alias("session"),
-            *[F.coalesce(F.col(f), F.last(f, ignorenulls=True).over(run), F.col(f"c_{f}"),
-                         F.first(f, ignorenulls=True).over(whole), F.lit(1.0)).alias(f)
-              for f in PRICE_FIELDS],
-            F.coalesce(F.col("__seen"), F.lit(False)).alias("observed"),
-        )
-        extended = stored_last.join(starts.select("symbol"), "symbol", "left_anti").select(
-            "symbol", *PRICE_FIELDS,
-            F.explode(F.when(new_last > old_last, F.sequence(old_last + 1, new_last))).alias("session"),
-        ).select(
-            "symbol", F.element_at(sessions, F.col("session") + 1).alias("session_date"),
-            F.col("session").cast("int").alias("session"), *PRICE_FIELDS,
-            F.lit(False).alias("observed"))
-        patch = cut_lineage(recomputed.unionByName(extended)
-                            .withColumn("month", month_key(F.col("session_date"))))
-        months = [r.month for r in patch.select("month").distinct().collect()]
-        if not months:
-            return None
-        kept = spark.read.parquet(self.panel_path).where(F.col("month").isin(months)).join(
-            patch.select("symbol", "session"), ["symbol", "session"], "left_anti")
-        content = cut_lineage(kept.select(*PANEL_COLUMNS, "month").unionByName(
-            patch.select(*PANEL_COLUMNS, "month")))
-        _overwrite_partitions(content, "month", self.panel_path)
-        return patch.groupBy("symbol").agg(F.min("session").alias("start"))
+        """The filled panel after the last completed batch."""
+        log = self._log("panel", PANEL, self._through())
+        row = F.max_by(F.struct(*PANEL_COLUMNS), "batch").alias("r")
+        return log.groupBy("symbol", "session").agg(row).select("r.*")
 
     def apply(self, rows: DataFrame, batch_key: int) -> DataFrame | None:
         """Apply one batch of raw rows; ``batch_key`` grows with every batch.
 
         Returns (symbol, start): for each symbol whose panel rows changed, the
-        first changed session (None when nothing changed)."""
-        span = rows.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi")).first()
-        prev = self.last_progress(before=batch_key)
+        first session written (None when nothing changed)."""
+        self._write(batch_versions(rows, F.count(F.lit(1))), "clean", batch_key)
+        batch = self._log("clean", LOGGED_BARS, batch_key).where(F.col("batch") == batch_key)
+        span = batch.agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi"),
+                         F.max("received_at").alias("received_at")).first()
         if span.lo is None:
-            if prev is None:
-                return None
-            lo, hi = prev[1], prev[2]
-        else:
-            lo = span.lo if prev is None else min(prev[1], span.lo)
-            hi = span.hi if prev is None else max(prev[2], span.hi)
-            months = self.merge_clean(rows, batch_key)
+            return None
+        prev = self.last_progress(before=batch_key)
+        lo = min(span.lo, prev.lo) if prev else span.lo
+        hi = max(span.hi, prev.hi) if prev else span.hi
         sessions_row = cut_lineage(sessions_between(self.spark, lo, hi, self.holidays))
-        region = None
-        if prev is None or lo < prev[1]:
-            region = self.rebuild_panel(sessions_row)
-        elif span.lo is not None:
-            region = self.patch_panel(sessions_row, batch_key, prev[2], months)
-        record = self.spark.createDataFrame([(batch_key, lo, hi)], "batch_key long, lo date, hi date")
-        record.write.mode("overwrite").parquet(f"{self.progress_path}/batch={batch_key}")
-        return region
-
-
-def pending_days(bars: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """Received days not yet applied, oldest first (one entry per calendar day of
-    the feed, a list bounded by the covered time span)."""
-    if after is not None:
-        bars = bars.where(F.col("received_at") >= day_start(after + dt.timedelta(days=1)))
-    days = bars.select(received_day().alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
+        clean = self.clean(batch_key)
+        if prev is None or lo < prev.lo:
+            again, old_hi = clean.select("symbol").distinct(), lo - dt.timedelta(days=1)
+            carry = self.spark.createDataFrame([], CARRY)
+        else:
+            carry = self._log("carry", CARRY, prev.batch_key).where(F.col("batch") == prev.batch_key).drop("batch")
+            again, old_hi = self._to_recompute(batch, carry, prev.hi), prev.hi
+        again = cut_lineage(again)
+
+        whole = clean.join(again, "symbol", "left_semi")
+        recomputed = panel_from_clean(whole.select(*BAR_COLUMNS), sessions_row)
+        steady = carry.join(again, "symbol", "left_anti")
+        extended = self._extend(steady, batch, sessions_row, old_hi)
+        self._write(recomputed.select(*PANEL_COLUMNS).unionByName(extended.select(*PANEL_COLUMNS)), "panel", batch_key)
+        self._write(self._last_values(whole, sessions_row).unionByName(
+            self._carried(steady, batch, sessions_row)), "carry", batch_key)
+        record = self.spark.createDataFrame([(batch_key, lo, hi, span.received_at)], PROGRESS)
+        self._write(record, "progress", batch_key)
+        written = self._log("panel", PANEL, batch_key).where(F.col("batch") == batch_key)
+        return written.groupBy("symbol").agg(F.min("session").alias("start"))
+
+    @staticmethod
+    def _to_recompute(batch: DataFrame, carry: DataFrame, old_hi: dt.date) -> DataFrame:
+        """Symbols whose earlier panel rows the batch can change, and new ones."""
+        seen = batch.groupBy("symbol").agg(
+            F.min("bar_date").alias("first"), *[F.count(f).alias(f"n_{f}") for f in PRICE_FIELDS])
+        joined = seen.join(carry.withColumn("known", F.lit(True)), "symbol", "left")
+        change = F.col("known").isNull() | (F.col("first") <= F.lit(old_hi))
+        for f in PRICE_FIELDS:
+            change = change | (F.col(f).isNull() & (F.col(f"n_{f}") > 0))
+        return joined.where(change).select("symbol")
+
+    @staticmethod
+    def _last_values(clean: DataFrame, sessions_row: DataFrame) -> DataFrame:
+        """Carry rows from bars: every field's last non-null value on a session."""
+        days = sessions_row.select(F.explode("sessions").alias("bar_date")).withColumn("on", F.lit(True))
+        on = clean.join(F.broadcast(days), "bar_date", "left")
+        last = [F.max_by(f, F.when(F.col("on") & F.col(f).isNotNull(), F.col("bar_date"))).alias(f) for f in PRICE_FIELDS]
+        return on.groupBy("symbol").agg(*last)
+
+    def _carried(self, carry: DataFrame, batch: DataFrame, sessions_row: DataFrame) -> DataFrame:
+        """Carry rows moved on by a batch that only holds later bars."""
+        new = self._last_values(batch, sessions_row)
+        new = new.select("symbol", *[F.col(f).alias(f"n_{f}") for f in PRICE_FIELDS])
+        return carry.join(new, "symbol", "left").select(
+            "symbol", *[F.coalesce(f"n_{f}", f).alias(f) for f in PRICE_FIELDS])
+
+    @staticmethod
+    def _extend(carry: DataFrame, batch: DataFrame, sessions_row: DataFrame, old_hi: dt.date) -> DataFrame:
+        """Rows of the sessions after ``old_hi``, filled forward from the carry rows."""
+        calendar = sessions_row.select(F.posexplode("sessions").alias("session", "session_date"))
+        fresh = F.broadcast(calendar.where(F.col("session_date") > F.lit(old_hi)))
+        values = batch.join(fresh, F.col("bar_date") == F.col("session_date")).select(
+            "symbol", "session", *PRICE_FIELDS, F.lit(True).alias("observed"))
+        known = carry.select("symbol", *[F.col(f).alias(f"c_{f}") for f in PRICE_FIELDS])
+        spread = known.withColumn("one", F.lit(1)).join(fresh.withColumn("one", F.lit(1)), "one")
+        rows = spread.join(values, ["symbol", "session"], "left")
+        run = Window.partitionBy("symbol").orderBy("session").rowsBetween(Window.unboundedPreceding, 0)
+        return rows.select(
+            "symbol", "session_date", "session", F.coalesce("observed", F.lit(False)).alias("observed"),
+            *[F.coalesce(F.last(f, ignorenulls=True).over(run), f"c_{f}", F.lit(1.0)).alias(f) for f in PRICE_FIELDS])
 
 
 def incremental_panel_update(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             catch_up_until: int = 3, through: dt.date | None = None) -> DataFrame:
-    """Apply every pending received day of the bar table to the stored panel.
-
-    A backlog is caught up in one merge: every pending day but the last
-    ``catch_up_until`` is applied as one batch (the merge rules are the same
-    for one day or many), then the remaining days one at a time. A run
-    applies only days received after the last completed batch.
-    ``through`` stops after that received day. Returns the stored panel.
+                             period: str = "quarter", through: dt.date | None = None) -> DataFrame:
+    """Bring the stored panel up to date with the bar table, and return it.
+
+    A run applies all rows received after the last one it has applied, oldest
+    first, in a batch for each calendar ``period`` of their arrival ("day",
+    "month", "quarter", "year"). A job that runs daily so applies a day at a
+    time; rows received later on a day already applied come with the next run.
+    ``through`` stops after that received day.
     """
     bars = read_table(spark, data_dir, "bars")
-    base = state_dir(spark, "incremental_panel_update", f"{data_dir}/bars.parquet", out_dir)
+    base = state_dir(spark, "incremental_panel_update", table_path(data_dir, "bars"), out_dir)
     store = PanelStore(spark, base, read_table(spark, data_dir, "holidays"))
     prev = store.last_progress()
-    days = pending_days(bars, EPOCH + dt.timedelta(days=prev[0]) if prev else None)
+    if prev:
+        bars = bars.where(F.col("received_at") > F.lit(prev.received_at))
     if through is not None:
-        days = [d for d in days if d <= through]
-    groups: list[dt.date] = []
-    if len(days) > catch_up_until:
-        groups.append(days[-catch_up_until - 1] if catch_up_until else days[-1])
-        days = days[len(days) - catch_up_until:] if catch_up_until else []
-    groups += days
-    last = EPOCH + dt.timedelta(days=prev[0]) if prev else None
-    for day in groups:
-        rows = bars.where(F.col("received_at") < day_start(day + dt.timedelta(days=1)))
-        if last is not None:
-            rows = rows.where(F.col("received_at") >= day_start(last + dt.timedelta(days=1)))
-        store.apply(rows, (day - EPOCH).days)
-        last = day
-    if exists(store.panel_path, spark):
-        return store.panel()
-    return spark.createDataFrame([], "symbol string, session_date date, session int, open double, "
-                                 "high double, low double, close double, volume double, "
-                                 "actual_close double, observed boolean")
+        bars = bars.where(F.col("received_at") < day_start(through + dt.timedelta(days=1)))
+    day = received_day()
+    # One row for each period of the covered span, however many bars it has.
+    starts = bars.groupBy(F.trunc(day, period).alias("p") if period != "day" else day.alias("p")).agg(
+        F.max("received_at").alias("last")).orderBy("p").collect()
+    key, after = prev.batch_key if prev else -1, None
+    for start in starts:
+        rows = bars.where(F.col("received_at") <= F.lit(start["last"]))
+        if after is not None:
+            rows = rows.where(F.col("received_at") > F.lit(after))
+        key, after = key + 1, start["last"]
+        store.apply(rows, key)
+    return store.panel()

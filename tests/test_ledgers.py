@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,14 +58,12 @@ def test_first_value_equals_opening_cash(spark, small_dir):
 
 def test_repeated_order_counts_twice(spark, small_dir, scratch):
     """Doubling every order row doubles every position."""
-    import shutil
     src = f"{scratch}/doubled"
-    shutil.copytree(small_dir, src)
+    for name in ("bars", "holidays", "portfolios"):
+        os.makedirs(src, exist_ok=True)
+        os.symlink(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
     orders = spark.read.parquet(f"{small_dir}/ledger_orders.parquet")
-    orders.unionAll(orders).write.mode("overwrite").parquet(f"{src}/ledger_orders_2.parquet")
-    import os
-    os.rename(f"{src}/ledger_orders.parquet", f"{src}/ledger_orders_1.parquet")
-    os.rename(f"{src}/ledger_orders_2.parquet", f"{src}/ledger_orders.parquet")
+    orders.unionAll(orders).write.parquet(f"{src}/ledger_orders.parquet")
     once = ledgers.ledger_holdings(spark, small_dir)
     twice = ledgers.ledger_holdings(spark, src)
     joined = once.join(twice.withColumnRenamed("shares", "s2"), ["portfolio_id", "symbol", "session_date"],

@@ -14,7 +14,7 @@ from marketframe.plans import analytics, ledgers, market
 from marketframe.streaming.alerts import bollinger_alerts_stream
 from marketframe.streaming.bars import bars_stream_upsert
 from marketframe.streaming.ledgers import ledger_values_stream
-from marketframe.streaming.panel import incremental_panel_update
+from marketframe.streaming.panel import PanelStore, incremental_panel_update
 from tests.support import assert_same, duck, sql_frame
 
 
@@ -80,7 +80,7 @@ def test_incremental_panel_matches_rebuild(spark, request, which, scratch):
                    .column("received_at").to_pylist()})
     stop = days[len(days) // 2]
     out = f"{scratch}/state"
-    mid = incremental_panel_update(spark, data_dir, out_dir=out, catch_up_until=4, through=stop)
+    mid = incremental_panel_update(spark, data_dir, out_dir=out, through=stop)
     assert_same(mid, panel_received_through(data_dir, stop), ["symbol", "session_date"])
     final = incremental_panel_update(spark, data_dir, out_dir=out)
     assert_same(final, sql_frame(data_dir, market.MARKET_PANEL_SQL), ["symbol", "session_date"])
@@ -112,22 +112,79 @@ def test_alert_stream_matches_batch_crossings(spark, odd_dir, scratch):
         assert r.as_of.replace(tzinfo=None) == max(window).to_pydatetime().replace(tzinfo=None)
 
 
-def test_replayed_batch_changes_nothing(spark, odd_dir, scratch):
-    """A batch applied a second time (a restart after a stop inside it) leaves
-    the clean-bar store and the panel as they were."""
-    from marketframe.sources.tables import read_table
-    from marketframe.streaming.panel import EPOCH, PanelStore, day_start
-
-    days = sorted({ts.date() for ts in pq.read_table(f"{odd_dir}/bars.parquet")
-                   .column("received_at").to_pylist()})
-    stop = days[len(days) // 2]
+def test_stopped_batch_is_applied_in_full(spark, odd_dir, scratch, monkeypatch):
+    """A stop between the writes of a batch hides the batch; the next run applies it whole."""
+    out = f"{scratch}/state"
+    half = dt.date(2011, 6, 30)
+    incremental_panel_update(spark, odd_dir, out_dir=out, through=half)
+    write = PanelStore._write
+
+    def stop(self, df, name, batch_key):
+        if name == "carry":
+            raise KeyboardInterrupt
+        write(self, df, name, batch_key)
+
+    monkeypatch.setattr(PanelStore, "_write", stop)
+    with pytest.raises(KeyboardInterrupt):
+        incremental_panel_update(spark, odd_dir, out_dir=out)
+    monkeypatch.undo()
+    store = PanelStore(spark, f"{out}/state=0", None)
+    assert_same(store.panel(), panel_received_through(odd_dir, half), ["symbol", "session_date"])
+    final = incremental_panel_update(spark, odd_dir, out_dir=out)
+    assert_same(final, sql_frame(odd_dir, market.MARKET_PANEL_SQL), ["symbol", "session_date"])
+
+
+BAR = "symbol string, bar_date date, open double, high double, low double, close double, volume double, actual_close double, received_at timestamp"
+
+
+def test_days_hold_late_rows_gaps_and_first_values(spark, scratch):
+    """Day by day: a field first reported late, a symbol delivered later on an applied day, and a long closure."""
+    def bar(symbol, day, close, volume, received):
+        return (symbol, day, close, close, close, close, volume, close, received)
+
+    first, later = dt.date(2012, 1, 24), dt.date(2012, 2, 14)
+
+    def at(day, hour):
+        return dt.datetime(day.year, day.month, day.day, hour)
+
+    parts = [
+        [bar("A", first, 1.0, None, at(first, 18)), bar("B", first, 5.0, 7.0, at(first, 18))],
+        [bar("C", first, 9.0, 1.0, at(first, 20))],
+        [bar("A", later, 2.0, 30.0, at(later, 18))],
+    ]
+    closed = [(first + dt.timedelta(days=i), "made up") for i in range(1, 21)]
+    spark.createDataFrame(closed, "closed_on date, reason string").write.parquet(f"{scratch}/holidays.parquet")
+    for rows in parts:
+        spark.createDataFrame(rows, BAR).write.mode("append").parquet(f"{scratch}/bars.parquet")
+        panel = incremental_panel_update(spark, scratch, out_dir=f"{scratch}/state", period="day")
+    got = {(r.symbol, r.session): (r.close, r.volume, r.observed) for r in panel.collect()}
+    assert got == {
+        ("A", 0): (1.0, 30.0, True), ("A", 1): (2.0, 30.0, True), ("B", 0): (5.0, 7.0, True),
+        ("B", 1): (5.0, 7.0, False), ("C", 0): (9.0, 1.0, True), ("C", 1): (9.0, 1.0, False),
+    }
+
+
+def test_streams_read_tables_of_part_files_and_replaced_ones(spark, small_dir, scratch):
+    for name in ("bars", "holidays", "portfolios", "ledger_orders"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     out = f"{scratch}/state"
-    incremental_panel_update(spark, odd_dir, out_dir=out, catch_up_until=2, through=stop)
-    expected = panel_received_through(odd_dir, stop)
-    store = PanelStore(spark, out, read_table(spark, odd_dir, "holidays"))
-    bars = read_table(spark, odd_dir, "bars")
-    rows = bars.where((bars.received_at >= day_start(stop)) & (bars.received_at < day_start(stop + dt.timedelta(days=1))))
-    clean_before = sorted(tuple(r) for r in store.clean().collect())
-    store.apply(rows, (stop - EPOCH).days)
-    assert sorted(tuple(r) for r in store.clean().collect()) == clean_before
-    assert_same(store.panel(), expected, ["symbol", "session_date"])
+    assert_same(bars_stream_upsert(spark, scratch, out_dir=f"{out}/bars"),
+                sql_frame(small_dir, market.INGEST_BARS_SQL), ["symbol", "bar_date"])
+    assert_same(ledger_values_stream(spark, scratch, out_dir=f"{out}/values", buckets=4),
+                sql_frame(small_dir, ledgers.VALUE_LEDGER_SQL), ["portfolio_id", "session_date"])
+    one = f"{scratch}/single"
+    half = spark.read.parquet(f"{small_dir}/bars.parquet").where("symbol < 'K'").toPandas()
+    os.makedirs(one)
+    half.head(50).to_parquet(f"{one}/bars.parquet", coerce_timestamps="us")
+    spark.read.parquet(f"{small_dir}/holidays.parquet").write.parquet(f"{one}/holidays.parquet")
+    before = bars_stream_upsert(spark, one, out_dir=f"{out}/one").count()
+    half.to_parquet(f"{one}/bars.parquet", coerce_timestamps="us")
+    assert bars_stream_upsert(spark, one, out_dir=f"{out}/one").count() > before > 0
+
+
+def test_orders_without_a_valid_one_do_not_stop_the_stream(spark, small_dir, scratch):
+    order = "portfolio_id long, year int, month int, day int, symbol string, side string, quantity long"
+    spark.createDataFrame([(1, 2011, 2, 30, "IXF", "Buy", 5)], order).write.parquet(f"{scratch}/src/o-1.parquet")
+    got = ledger_values_stream(spark, small_dir, out_dir=f"{scratch}/state", source_dir=f"{scratch}/src",
+                               source_glob="o-*.parquet", buckets=4)
+    assert got.count() == 0
