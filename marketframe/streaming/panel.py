@@ -196,7 +196,7 @@ class PanelStore:
 
 
 def incremental_panel_update(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             period: str = "quarter", through: dt.date | None = None) -> DataFrame:
+                             period: str = "year", through: dt.date | None = None) -> DataFrame:
     """Bring the stored panel up to date with the bar table, and return it.
 
     A run applies all rows received after the last one it has applied, oldest
