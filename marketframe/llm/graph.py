@@ -23,20 +23,28 @@ def linked_rows(near: np.ndarray, nodes: np.ndarray, copies: np.ndarray) -> Iter
     yield from zip(nodes.tolist(), (near @ copies).tolist(), nodes[root].tolist(), strict=True)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node is either a centre or hangs on one centre only."""
+    ends = links.select(F.col("a").alias("n"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    counted = ends.groupBy("n").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return counted.filter("hangs > 1 or hangs = 1 and holds = 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b), as (node, component).
 
     ``component`` is the smallest node that can be reached. Alternates the
     large-star and small-star steps, which keep the number of edges within the
     input's and need a number of passes that grows with the logarithm of the
-    longest chain. Every pass is stored. Nodes without an edge to another node
-    are not returned; null ends are ignored.
+    longest chain; edges that already lead to one centre need none. Every pass is
+    stored. Nodes without an edge to another node are not returned; null ends are
+    ignored.
     """
     links = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
     )
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
@@ -44,10 +52,6 @@ def components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))).alias("e"))
         links = stored(small.select("e.a", F.col("e.low").alias("b")).filter("a != b").distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
