@@ -102,6 +102,26 @@ def cash_balance(trades: DataFrame, opening_cash: DataFrame) -> DataFrame:
     return spread.select("portfolio_id", F.col("s").alias("session"), "cash")
 
 
+def profit_by_symbol(orders: DataFrame, panel: DataFrame) -> DataFrame:
+    """(portfolio_id, symbol, orders, end_shares, profit) over each ledger's span.
+
+    The profit is the cash left if what is still held were sold at the close of
+    the ledger's last session. That sale joins the netted trades as one more row,
+    so prices are looked up once.
+    """
+    keys = ["portfolio_id", "symbol"]
+    net = orders.groupBy(*keys, "session").agg(
+        F.sum("signed_quantity").alias("shares"), F.count(F.lit(1)).alias("orders"))
+    last = ledger_spans(orders).select("portfolio_id", F.col("last_session").alias("session"))
+    sale = net.groupBy(*keys).agg((-F.sum("shares")).alias("shares"), F.lit(0).cast("long").alias("orders"))
+    flows = net.unionByName(sale.join(last, "portfolio_id"))
+    close = panel.select("symbol", "session", "close")
+    return flows.join(close, ["symbol", "session"]).groupBy(*keys).agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.when(F.col("orders") > 0, F.col("shares"))).alias("end_shares"),
+        F.round(-F.sum(F.col("shares") * F.col("close")), 6).alias("profit"))
+
+
 def ledger_values(held: DataFrame, cash: DataFrame, panel: DataFrame) -> DataFrame:
     """(portfolio_id, session, value): cash plus the market value of holdings."""
     close = panel.select("symbol", "session", "close")

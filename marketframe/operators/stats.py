@@ -13,7 +13,7 @@ daily return.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import ANNUALIZATION
@@ -71,8 +71,6 @@ def max_drawdown(df: DataFrame, keys, order: str, value: str, date_col: str) ->
     peak) and ``trough_date`` and ``trough_value``. One running window per
     series and one grouped aggregate with partial aggregation.
     """
-    from pyspark.sql import Window
-
     keys = list(keys)
     run = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                Window.currentRow)
@@ -86,3 +84,51 @@ def max_drawdown(df: DataFrame, keys, order: str, value: str, date_col: str) ->
     out = staged.where(F.col("__dd").isNotNull()).groupBy(*keys).agg(worst.alias("w"))
     return out.select(*keys, F.col("w.dd").alias("max_drawdown"), "w.peak_date", "w.peak_value",
                       "w.trough_date", "w.trough_value")
+
+
+def drawdown_recovery(df: DataFrame, keys, order: str, value: str, date_col: str) -> DataFrame:
+    """Deepest fall of each series and the row that first regains the peak before it.
+
+    Returns ``max_drawdown``, ``peak_value``, ``trough_date``,
+    ``recovery_date`` and ``rows_to_recover`` (1 if the next row recovers).
+    Drawdowns equal to 9 decimals tie, and the earliest wins. A peak that is not
+    above 0 gives no drawdown. A series that never falls has 0 and NULLs; one
+    that never recovers has NULL in the last two.
+
+    The next row at or above an earlier peak is also the next to set or equal
+    the running peak, so a window in reverse order finds it for all rows at once.
+    """
+    keys = list(keys)
+    series = Window.partitionBy(*keys)
+    so_far = series.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = series.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.select(*keys, order, date_col, value, F.max(value).over(so_far).alias("__peak"))
+    fall = F.when(F.col("__peak") > 0, F.col(value) / F.col("__peak") - 1).otherwise(F.lit(0.0))
+    at_peak = F.when(F.col(value) >= F.col("__peak"), F.struct(F.col(order).alias("at"), F.col(date_col).alias("day")))
+    staged = staged.withColumn("__next", F.last(at_peak, ignorenulls=True).over(later)).withColumn("__fall", fall)
+    worst = F.min(F.struct(
+        F.round("__fall", 9).alias("rounded"), F.col(order).alias("at"), F.col("__fall").alias("fall"),
+        F.col("__peak").alias("peak"), F.col(date_col).alias("day"), F.col("__next").alias("next")))
+    out = staged.groupBy(*keys).agg(worst.alias("w"))
+    fell = F.col("w.rounded") < 0
+    return out.select(
+        *keys, F.when(fell, F.col("w.fall")).otherwise(F.lit(0.0)).alias("max_drawdown"),
+        F.when(fell, F.col("w.peak")).alias("peak_value"), F.when(fell, F.col("w.day")).alias("trough_date"),
+        F.when(fell, F.col("w.next.day")).alias("recovery_date"),
+        F.when(fell, F.col("w.next.at") - F.col("w.at")).alias("rows_to_recover"))
+
+
+def rolling_sharpe(df: DataFrame, keys, order: str, value: str, lookback: int = 252,
+                   flat: float = 1e-12) -> DataFrame:
+    """Rows of ``df`` with a full window of ``lookback`` rows, with its ``sharpe``.
+
+    The window is the row and those before it in its series. The ratio is that of
+    :func:`series_stats`; it is NULL where the volatility is below ``flat``.
+    """
+    series = Window.partitionBy(*keys).orderBy(order)
+    window = series.rowsBetween(1 - lookback, Window.currentRow)
+    staged = daily_returns(df, keys, order, value, "__r").select(
+        "*", F.row_number().over(series).alias("__n"), F.avg("__r").over(window).alias("__mean"),
+        F.stddev_pop("__r").over(window).alias("__vol"))
+    sharpe = F.when(F.col("__vol") >= flat, sharpe_ratio(F.col("__mean"), F.col("__vol")))
+    return staged.where(F.col("__n") >= lookback).withColumn("sharpe", sharpe).drop("__r", "__n", "__mean", "__vol")

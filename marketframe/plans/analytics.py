@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from marketframe.operators.benchmark import DEFAULT_BENCHMARK, benchmark_returns
 from marketframe.operators.bollinger import band_crossings as crossings
 from marketframe.operators.bollinger import bollinger
+from marketframe.operators.panel import fill_gaps
 from marketframe.operators.returns import cumulative_growth, daily_returns as with_returns
 from marketframe.operators.returns import normalize
-from marketframe.operators.stats import max_drawdown, series_stats
+from marketframe.operators.stats import drawdown_recovery, max_drawdown, series_stats
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import BOLLINGER_CTE, RETURNS_CTE, with_market
 
@@ -141,6 +142,33 @@ def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
                      "trough_date", F.col("trough_value").alias("trough_close"))
 
 
+def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each symbol's close first regained the peak before its deepest fall, or that it never did."""
+    found = drawdown_recovery(Market(spark, data_dir).panel(), ["symbol"], "session", "close", "session_date")
+    return found.select("symbol", "max_drawdown", F.col("peak_value").alias("peak_close"), "trough_date",
+                        "recovery_date", F.col("rows_to_recover").cast("int").alias("sessions_to_recover"))
+
+
+def portfolio_bollinger_report(spark: SparkSession, data_dir: str, lookback: int = 20, width: float = 1.0,
+                               level: float = 1.0) -> DataFrame:
+    """Bollinger report of each model portfolio's symbols over its own evaluation range.
+
+    Prices are cut to the range before gaps are filled, so those outside it change
+    nothing. Portfolios with the same range share the work on a common symbol.
+    """
+    m = Market(spark, data_dir)
+    models = m.tables.portfolios.where(F.col("kind") == "model").select("portfolio_id", "eval_start", "eval_end")
+    wanted = m.tables.allocations.select("portfolio_id", "symbol").distinct().join(models.distinct(), "portfolio_id")
+    series = ["symbol", "eval_start", "eval_end"]
+    days = F.filter(m.sessions_row.scalar(), lambda d: d.between(F.col("eval_start"), F.col("eval_end")))
+    aligned = wanted.select(series).distinct().select(*series, F.posexplode(days).alias("session", "session_date"))
+    closes = m.clean().select("symbol", F.col("bar_date").alias("session_date"), "close")
+    filled = fill_gaps(aligned.join(closes, ["symbol", "session_date"], "left"), ["close"], series)
+    report = crossings(bollinger(filled, lookback, width, series), level, series)
+    return wanted.join(report, series).select(
+        "portfolio_id", "symbol", "session_date", "close", "mean", "std", "upper", "lower", "z", "upper_cross", "lower_cross")
+
+
 # --- Reference statements (DuckDB) of the jobs above, used by the tests. ---
 
 
@@ -181,6 +209,33 @@ SELECT symbol, session_date, close, mean, std, mean + std AS upper, mean - std A
        coalesce(down <> lag(down) OVER w, false) AS lower_cross
 FROM flags WINDOW w AS (PARTITION BY symbol ORDER BY session)"""
 
+PORTFOLIO_BOLLINGER_REPORT_SQL = with_market() + """,
+wanted AS (
+  SELECT DISTINCT a.portfolio_id, a.symbol, p.eval_start, p.eval_end
+  FROM allocations a JOIN portfolios p USING (portfolio_id) WHERE p.kind = 'model' AND a.symbol IS NOT NULL),
+ranged AS (
+  SELECT w.portfolio_id, w.symbol, c.session, c.session_date, b.close AS raw
+  FROM wanted w JOIN cal c ON c.session_date BETWEEN w.eval_start AND w.eval_end
+  LEFT JOIN clean b ON b.symbol = w.symbol AND b.bar_date = c.session_date),
+filled AS (
+  SELECT *, coalesce(last_value(raw IGNORE NULLS) OVER (PARTITION BY portfolio_id, symbol ORDER BY session ROWS UNBOUNDED PRECEDING),
+                     first_value(raw IGNORE NULLS) OVER (PARTITION BY portfolio_id, symbol ORDER BY session
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
+                     1.0) AS close
+  FROM ranged),
+rolled AS (
+  SELECT *, count(*) OVER w = 20 AS complete, avg(close) OVER w AS m, stddev_samp(close) OVER w AS sd,
+         max(close) OVER w > min(close) OVER w AS varies
+  FROM filled WINDOW w AS (PARTITION BY portfolio_id, symbol ORDER BY session ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+valued AS (
+  SELECT *, CASE WHEN complete THEN m END AS mean, CASE WHEN complete THEN sd END AS std,
+         CASE WHEN complete AND varies THEN (close - m) / sd ELSE 0.0 END AS z
+  FROM rolled)
+SELECT portfolio_id, symbol, session_date, close, mean, std, mean + std AS upper, mean - std AS lower, z,
+       coalesce((z >= 1) <> (lag(z) OVER w >= 1), false) AS upper_cross,
+       coalesce((z <= -1) <> (lag(z) OVER w <= -1), false) AS lower_cross
+FROM valued WINDOW w AS (PARTITION BY portfolio_id, symbol ORDER BY session)"""
+
 BAND_CROSSINGS_SQL = """
 WITH report AS (""" + BOLLINGER_REPORT_SQL + """)
 SELECT symbol, session_date, 'upper' AS band, z FROM report WHERE upper_cross
@@ -213,6 +268,19 @@ SELECT s1.k AS list_name, cnt.members, s1.mean_return, s1.volatility, s1.sharpe,
        s2.sharpe AS benchmark_sharpe, s2.total_return AS benchmark_total_return
 FROM s1 JOIN s2 USING (k) JOIN cnt USING (k)"""
 
+DRAWDOWN_RECOVERIES_SQL = with_market() + """,
+peaks AS (
+  SELECT symbol, session, session_date, close, max(close) OVER (PARTITION BY symbol ORDER BY session) AS peak
+  FROM panel),
+falls AS (SELECT *, CASE WHEN peak > 0 THEN close / peak - 1 ELSE 0.0 END AS fall FROM peaks),
+worst AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY round(fall, 9), session) AS rn FROM falls)
+SELECT w.symbol, min(w.fall) AS max_drawdown, min(CASE WHEN w.fall < 0 THEN w.peak END) AS peak_close,
+       min(CASE WHEN w.fall < 0 THEN w.session_date END) AS trough_date, min(p.session_date) AS recovery_date,
+       CAST(min(p.session) - min(w.session) AS INTEGER) AS sessions_to_recover
+FROM worst w LEFT JOIN panel p ON w.fall < 0 AND p.symbol = w.symbol AND p.session > w.session AND p.close >= w.peak
+WHERE rn = 1 GROUP BY w.symbol"""
+
 SYMBOL_DRAWDOWNS_SQL = with_market() + """,
 dd AS (
   SELECT symbol, session, session_date, close,

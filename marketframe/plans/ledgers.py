@@ -15,9 +15,11 @@ from marketframe.operators.ledger import (
     ledger_spans,
     ledger_values,
     price_orders,
+    profit_by_symbol,
 )
 from marketframe.operators.ordering import number_rows
 from marketframe.operators.stats import max_drawdown, series_stats
+from marketframe.operators.stats import rolling_sharpe as with_rolling_sharpe
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import with_market
 from marketframe.sources.bars import closed_dates, on_session
@@ -233,6 +235,26 @@ def top_ledgers_by_return(spark: SparkSession, data_dir: str, k: int = 20,
                          "benchmark_total_return")
 
 
+def ledger_profit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ledger earned or lost in each symbol, to trace its result to its trades.
+
+    The profits of a ledger add up to its last daily value minus its first."""
+    m = Market(spark, data_dir)
+    return profit_by_symbol(Ledgers(m).orders(), m.panel())
+
+
+def rolling_sharpe(spark: SparkSession, data_dir: str, lookback: int = 252) -> DataFrame:
+    """Sharpe ratio over the last ``lookback`` sessions of every symbol's close and
+    every ledger's value, to see how stable their performance is."""
+    m = Market(spark, data_dir)
+    closes = m.panel().select(F.lit("symbol").alias("kind"), F.col("symbol").alias("series_id"),
+                              "session", "session_date", F.col("close").alias("value"))
+    values = Ledgers(m).values().select(F.lit("ledger").alias("kind"), F.col("portfolio_id").cast("string").alias("series_id"),
+                                        "session", "session_date", "value")
+    rolled = with_rolling_sharpe(closes.unionByName(values), ["kind", "series_id"], "session", "value", lookback)
+    return rolled.select("kind", "series_id", "session_date", "sharpe")
+
+
 def trading_activity_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: valid orders, shares bought and sold, ledgers trading it, date range.
 
@@ -387,6 +409,30 @@ SELECT symbol, count(*) AS orders, count(DISTINCT portfolio_id) AS ledgers,
        min(order_date) AS first_date, max(order_date) AS last_date
 FROM valid GROUP BY symbol"""
 
+LEDGER_PROFIT_BY_SYMBOL_SQL = with_market(VALID_ORDERS_CTE) + """,
+ends AS (SELECT portfolio_id, max(session) AS last_s FROM lvalid GROUP BY portfolio_id)
+SELECT v.portfolio_id, v.symbol, count(*) AS orders, CAST(sum(v.signed_quantity) AS BIGINT) AS end_shares,
+       round(sum(v.signed_quantity * z.close) - sum(v.signed_quantity * p.close), 6) AS profit
+FROM lvalid v JOIN ends e USING (portfolio_id)
+JOIN panel p ON p.symbol = v.symbol AND p.session = v.session
+JOIN panel z ON z.symbol = v.symbol AND z.session = e.last_s
+GROUP BY v.portfolio_id, v.symbol"""
+
+ROLLING_SHARPE_SQL = with_market(VALID_ORDERS_CTE, VALUES_CTE) + """,
+series AS (
+  SELECT 'symbol' AS kind, symbol AS series_id, session, session_date, close AS x FROM panel
+  UNION ALL
+  SELECT 'ledger', CAST(portfolio_id AS VARCHAR), session, session_date, value FROM vals),
+steps AS (
+  SELECT *, row_number() OVER w AS n,
+         CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE x / nullif(lag(x) OVER w, 0) - 1 END AS r
+  FROM series WINDOW w AS (PARTITION BY kind, series_id ORDER BY session)),
+rolled AS (
+  SELECT *, avg(r) OVER w AS mean, stddev_pop(r) OVER w AS vol
+  FROM steps WINDOW w AS (PARTITION BY kind, series_id ORDER BY session ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+SELECT kind, series_id, session_date, CASE WHEN vol >= 1e-12 THEN sqrt(252) * mean / vol END AS sharpe
+FROM rolled WHERE n >= 252"""
+
 # Deepest fall of series ``{src}(k, t, d, x)``: lowest x / running max - 1, earliest trough.
 DRAWDOWN_SQL = """
 SELECT k, max_drawdown,

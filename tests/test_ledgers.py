@@ -23,6 +23,8 @@ CASES = [
     (ledgers.ledger_benchmark_overlay, ledgers.LEDGER_BENCHMARK_OVERLAY_SQL,
      ["portfolio_id", "session_date"]),
     (ledgers.top_ledgers_by_return, ledgers.TOP_LEDGERS_BY_RETURN_SQL, ["rank"]),
+    (ledgers.ledger_profit_by_symbol, ledgers.LEDGER_PROFIT_BY_SYMBOL_SQL, ["portfolio_id", "symbol"]),
+    (ledgers.rolling_sharpe, ledgers.ROLLING_SHARPE_SQL, ["kind", "series_id", "session_date"]),
     (ledgers.trading_activity_by_symbol, ledgers.TRADING_ACTIVITY_BY_SYMBOL_SQL, ["symbol"]),
 ]
 

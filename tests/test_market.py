@@ -21,6 +21,9 @@ CASES = [
      ["symbol", "session_date"]),
     (analytics.list_index_performance, analytics.LIST_INDEX_PERFORMANCE_SQL, ["list_name"]),
     (analytics.symbol_drawdowns, analytics.SYMBOL_DRAWDOWNS_SQL, ["symbol"]),
+    (analytics.drawdown_recoveries, analytics.DRAWDOWN_RECOVERIES_SQL, ["symbol"]),
+    (analytics.portfolio_bollinger_report, analytics.PORTFOLIO_BOLLINGER_REPORT_SQL,
+     ["portfolio_id", "symbol", "session_date"]),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from marketframe.operators.stats import max_drawdown
+from marketframe.operators.stats import drawdown_recovery, max_drawdown
 from marketframe.sources.bars import scan_prices
 from marketframe.sources.ledgers import signed_orders
 
@@ -51,3 +51,20 @@ def test_max_drawdown_brute_force(spark):
         assert got[k].trough_date == dt.date(2011, 1, 3) + dt.timedelta(days=best[1])
         assert got[k].peak_date == dt.date(2011, 1, 3) + dt.timedelta(days=best[2][1])
     assert got["up"].max_drawdown == 0.0
+
+
+def test_drawdown_recovery_finds_the_first_row_back_at_the_peak(spark):
+    series = {"back": [5.0, 6.0, 3.0, 5.0, 6.0, 9.0], "never": [5.0, 4.0, 4.5], "up": [1.0, 2.0],
+              "tie": [4.0, 2.0, 4.0, 2.0], "zero": [0.0, 0.0]}
+    start = dt.date(2011, 1, 3)
+    rows = [(k, i, start + dt.timedelta(days=i), v) for k, vs in series.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "k string, t int, d date, x double")
+    got = {r.k: tuple(r)[1:] for r in drawdown_recovery(df, ["k"], "t", "x", "d").collect()}
+
+    def day(i):
+        return start + dt.timedelta(days=i)
+
+    assert got["back"] == (-0.5, 6.0, day(2), day(4), 2)
+    assert got["never"][1:] == (5.0, day(1), None, None)
+    assert got["tie"] == (-0.5, 4.0, day(1), day(2), 1)
+    assert got["up"] == got["zero"] == (0.0, None, None, None, None)
