@@ -160,8 +160,9 @@ def portfolio_bollinger_report(spark: SparkSession, data_dir: str, lookback: int
     models = m.tables.portfolios.where(F.col("kind") == "model").select("portfolio_id", "eval_start", "eval_end")
     wanted = m.tables.allocations.select("portfolio_id", "symbol").distinct().join(models.distinct(), "portfolio_id")
     series = ["symbol", "eval_start", "eval_end"]
-    days = F.filter(m.sessions_row.scalar(), lambda d: d.between(F.col("eval_start"), F.col("eval_end")))
-    aligned = wanted.select(series).distinct().select(*series, F.posexplode(days).alias("session", "session_date"))
+    days = F.posexplode(m.sessions_row.scalar()).alias("session", "session_date")
+    aligned = wanted.select(series).distinct().select(*series, days)
+    aligned = aligned.where(F.col("session_date").between(F.col("eval_start"), F.col("eval_end")))
     closes = m.clean().select("symbol", F.col("bar_date").alias("session_date"), "close")
     filled = fill_gaps(aligned.join(closes, ["symbol", "session_date"], "left"), ["close"], series)
     report = crossings(bollinger(filled, lookback, width, series), level, series)
