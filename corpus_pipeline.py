@@ -15,7 +15,7 @@ from marketframe.llm.contamination import leaked_passages
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.neardup import near_duplicates
 from marketframe.llm.sharding import assign_shards
-from marketframe.llm.tables import id_set, read_documents, stored, with_labels
+from marketframe.llm.tables import id_set, read_documents, read_labels, stored
 from marketframe.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 24
@@ -23,8 +23,7 @@ SHARDS = 24
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose chance to be toxic is below one half, by a grammar learned from the labels."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    grammar = fit_toxicity(with_labels(docs, labels, "toxic"))
+    grammar = fit_toxicity(docs, read_labels(spark, sf_dir, "toxic"))
     return score_toxicity(docs, grammar).filter("score < 0.5").select(docs.columns)
 
 

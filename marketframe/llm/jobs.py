@@ -14,7 +14,7 @@ from marketframe.llm.passages import repeated_passages
 from marketframe.llm.quality import fit_quality, score_quality
 from marketframe.llm.samples import fold
 from marketframe.llm.sharding import shard_index
-from marketframe.llm.tables import read_documents, read_labelled
+from marketframe.llm.tables import read_documents, read_labels
 from marketframe.llm.toxicity import fit_toxicity, score_toxicity
 from marketframe.llm.vectors import near_vectors
 
@@ -59,8 +59,9 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is well written, learned from two thirds of the labels."""
     held_out = fold("doc_id", 3) == 1
-    network = fit_quality(read_labelled(spark, data_dir, "quality").filter(~held_out))
-    scored = score_quality(read_documents(spark, data_dir).select("doc_id", "text"), network)
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    network = fit_quality(texts, read_labels(spark, data_dir, "quality").filter(~held_out))
+    scored = score_quality(texts, network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -75,6 +76,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned from four fifths of the labels."""
     held_out = fold("doc_id", 5) == 0
-    grammar = fit_toxicity(read_labelled(spark, data_dir, "toxic").filter(~held_out))
-    scored = score_toxicity(read_documents(spark, data_dir).select("doc_id", "text"), grammar)
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    grammar = fit_toxicity(texts, read_labels(spark, data_dir, "toxic").filter(~held_out))
+    scored = score_toxicity(texts, grammar)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -97,13 +97,14 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, seed: int =
     return Network(filters, bias, top, float(top_bias[0]))
 
 
-def fit_quality(labelled: DataFrame, most: int = 1500, longest: int = 20_000) -> Network:
+def fit_quality(labelled: DataFrame, labels: DataFrame | None = None, most: int = 1500, longest: int = 20_000) -> Network:
     """Fit on at most about ``most`` texts of each label, none above ``longest`` characters.
 
-    ``labelled`` has doc_id, text and label (1: good). Without rows the network
-    gives every text one half.
+    ``labelled`` has doc_id, text and label (1: good); the label may be in a table
+    of its own, ``labels`` (doc_id, label). Without rows the network gives every
+    text one half.
     """
-    rows = sample_by_label(labelled, most, longest).select("doc_id", "label", F.col("text").cast("binary").alias("text")).toPandas()
+    rows = sample_by_label(labelled, most, longest, labels).select("doc_id", "label", F.col("text").cast("binary").alias("text")).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     if rows["label"].nunique() < 2:
         return Network(np.zeros((WIDTH, 512, FILTERS), np.float32), np.zeros(FILTERS), np.zeros(FILTERS), float(rows["label"].mean() * 8 - 4) if len(rows) else 0.0)

@@ -41,12 +41,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def with_labels(documents: DataFrame, labels: DataFrame, name: str) -> DataFrame:
-    """Texts with the 0/1 column ``name`` of ``labels``, as (doc_id, text, label)."""
+def named_labels(labels: DataFrame, name: str) -> DataFrame:
+    """The 0/1 column ``name`` of ``labels`` as (doc_id, label), each id once; 0 where rows disagree."""
     known = labels.select("doc_id", F.col(name).alias("label")).filter(F.col("label").isin(0, 1))
-    return documents.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
+    return known.groupBy("doc_id").agg(F.min("label").alias("label"))
 
 
-def read_labelled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``with_labels`` over the tables of a data folder."""
-    return with_labels(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"), name)
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``named_labels`` of the ``labels`` table of a data folder."""
+    return named_labels(spark.read.parquet(f"{data_dir}/labels.parquet"), name)

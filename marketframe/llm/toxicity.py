@@ -178,12 +178,13 @@ def toxic_chance(text: str, grammar: Grammar, scanner: ahocorasick.Automaton) ->
     return 1 / (1 + math.exp(-grammar.slope * weight - grammar.offset))
 
 
-def fit_toxicity(labelled: DataFrame, most: int = 2500, longest: int = 20_000) -> Grammar:
+def fit_toxicity(labelled: DataFrame, labels: DataFrame | None = None, most: int = 2500, longest: int = 20_000) -> Grammar:
     """Learn from at most about ``most`` texts of each label, none above ``longest`` characters.
 
-    ``labelled`` has doc_id, text and label (1: toxic).
+    ``labelled`` has doc_id, text and label (1: toxic); the label may be in a table
+    of its own, ``labels`` (doc_id, label).
     """
-    rows = sample_by_label(labelled, most, longest).select("doc_id", "text", "label").toPandas()
+    rows = sample_by_label(labelled, most, longest, labels).select("doc_id", "text", "label").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     return learn_grammar(zip(rows["text"], rows["label"], strict=True))
 
