@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ class Network(NamedTuple):
 def _symbols(text: bytes) -> np.ndarray:
     """Bytes of the text, 256 higher where four bytes repeat those shortly before; padded to one chunk."""
     raw = np.frombuffer(text.ljust(WIDTH, b"\0"), dtype=np.uint8)
-    symbols = raw.astype(np.int64)
+    symbols = raw.astype(np.int16)
     if len(raw) > LAGS[0] + 4:
         wide = raw.astype(np.uint32)
         quads = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
@@ -44,20 +45,35 @@ def _symbols(text: bytes) -> np.ndarray:
     return symbols
 
 
-def pooled(text: bytes, filters: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Each filter's largest response over all chunks of the text, and if asked the chunk's start."""
-    best, place = np.full(filters.shape[2], -np.inf, dtype=np.float32), np.zeros(filters.shape[2], dtype=np.int64)
+def chunks(text: bytes) -> Iterator[np.ndarray]:
+    """The overlapping chunks of the whole text, a piece at a time: one row for each place in a chunk."""
     for start in range(0, max(1, len(text) - WIDTH + 1), PIECE):
         symbols = _symbols(text[start : start + PIECE + WIDTH - STRIDE])
-        chunks = (len(symbols) - WIDTH) // STRIDE + 1
-        response = filters[0][symbols[: chunks * STRIDE : STRIDE]]
-        for i in range(1, WIDTH):
-            response += filters[i][symbols[i : i + chunks * STRIDE : STRIDE]]
-        value = response.max(axis=0)
-        if places:
-            place = np.where(value > best, start + (response == value).argmax(axis=0) * STRIDE, place)
+        yield np.lib.stride_tricks.sliding_window_view(symbols, WIDTH)[::STRIDE].T
+
+
+def pooled(pieces: Iterable[np.ndarray], filters: np.ndarray) -> np.ndarray:
+    """Each filter's largest response over all chunks."""
+    return np.max([_responses(piece, filters).max(axis=0) for piece in pieces], axis=0)
+
+
+def _responses(piece: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    response = filters[0].take(piece[0], axis=0)
+    for place in range(1, WIDTH):
+        response += filters[place].take(piece[place], axis=0)
+    return response
+
+
+def _winners(pieces: list[np.ndarray], filters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``pooled``, and the chunk that wins for each filter: one column for each filter."""
+    best, chunk = np.full(filters.shape[2], -np.inf, dtype=np.float32), np.zeros((WIDTH, filters.shape[2]), dtype=np.int16)
+    for piece in pieces:
+        response = _responses(piece, filters)
+        at = response.argmax(axis=0)
+        value = response[at, np.arange(len(at))]
+        chunk = np.where(value > best, piece[:, at], chunk)
         best = np.maximum(best, value)
-    return best, place
+    return best, chunk
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, seed: int = 7) -> Network:
@@ -72,6 +88,8 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, seed: int =
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
     held = [filters, bias, top, top_bias]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in held]
+    places, columns = np.arange(WIDTH)[:, None], np.arange(FILTERS)
+    pieces = [list(chunks(text)) for text in texts]
     step = 0
     for _ in range(epochs):
         order = rng.permutation(len(texts))
@@ -79,13 +97,11 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, seed: int =
             grads = [np.zeros_like(x) for x in held]
             batch = order[start : start + 32]
             for i in batch:
-                value, place = pooled(texts[i], filters, places=True)
+                value, chunk = _winners(pieces[i], filters)
                 hidden = np.maximum(value + bias, 0)
                 error = weight[i] * (1 / (1 + np.exp(-np.clip(hidden @ top + top_bias[0], -30, 30))) - labels[i]) / len(batch)
                 back = error * top * (hidden > 0)
-                for f in np.flatnonzero(back):
-                    seen = _symbols(texts[i][max(0, place[f] - LAGS[-1]) : place[f] + WIDTH + 3])[min(place[f], LAGS[-1]) :][:WIDTH]
-                    grads[0][np.arange(len(seen)), seen, f] += back[f]
+                grads[0][places, chunk, columns] += back
                 grads[1] += back
                 grads[2] += error * hidden
                 grads[3] += error
@@ -122,7 +138,7 @@ def score_quality(documents: DataFrame, network: Network) -> DataFrame:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         def one(text: bytes | None) -> float:
-            hidden = np.maximum(pooled(bytes(text or b""), network.filters)[0] + network.bias, 0)
+            hidden = np.maximum(pooled(chunks(bytes(text or b"")), network.filters) + network.bias, 0)
             return float(1 / (1 + np.exp(-np.clip(hidden @ network.top + network.top_bias, -30, 30))))
 
         return texts.map(one, na_action=None)
