@@ -8,9 +8,9 @@ For the grid search every candidate is one row. The closes of a portfolio's
 symbols are first gathered into a small matrix (one array of normalised
 closes per symbol, bounded by the number of sessions in the range and at
 most six symbols), and each candidate's index, daily returns and statistics
-are computed with array expressions on that row. The work therefore grows
+are computed by NumPy over chunks of candidates. The work therefore grows
 with candidates times sessions without ever materialising one row per
-candidate and session, and it stays in the JVM (no Python functions).
+candidate and session.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import ANNUALIZATION
 
+#: Fewest and most symbols of a portfolio whose grid is searched.
+MIN_ASSETS, MAX_ASSETS = 2, 6
+
 
 def range_sessions(portfolios: DataFrame, calendar: DataFrame) -> DataFrame:
     """(portfolio_id, session, session_date) for every session in
@@ -54,6 +57,17 @@ def weighted_index(norm: DataFrame, weights: DataFrame) -> DataFrame:
         F.sum(F.col("weight") * F.col("norm")).alias("index_value"))
 
 
+def searchable(holdings: DataFrame) -> DataFrame:
+    """The (portfolio_id, symbol) rows of portfolios small enough for the grid search.
+
+    Counted before any price is gathered, so a portfolio of thousands of
+    symbols costs no more than its holdings.
+    """
+    sized = holdings.groupBy("portfolio_id").agg(F.count("*").alias("n")).where(
+        F.col("n").between(MIN_ASSETS, MAX_ASSETS))
+    return holdings.join(sized, "portfolio_id", "left_semi")
+
+
 def price_matrix(norm: DataFrame) -> DataFrame:
     """One row per portfolio: ``symbols`` (sorted), ``dates`` and ``prices``
     (one array of normalised closes per symbol, in ``symbols`` order)."""
@@ -76,9 +90,8 @@ def unit_grid(portfolios: DataFrame, steps: int = 10) -> DataFrame:
     """Every vector of non-negative integer ``units`` summing to ``steps``,
     one unit per symbol, for each (portfolio_id, n) row: C(steps + n - 1, n - 1)
     candidates (3,003 for six symbols in tenths)."""
-    max_n = 6
     grid = portfolios.select("portfolio_id", "n", F.array().cast("array<int>").alias("units"))
-    for _ in range(max_n - 1):
+    for _ in range(MAX_ASSETS - 1):
         used = F.aggregate("units", F.lit(0), lambda acc, x: acc + x)
         choices = F.when(F.size("units") < F.col("n") - 1, F.sequence(F.lit(0), F.lit(steps) - used))
         grid = grid.select("portfolio_id", "n", "units",
@@ -118,7 +131,6 @@ def _score_chunks(batches, steps: int):
     import pandas as pd
 
     for pdf in batches:
-        out = []
         for row in pdf.itertuples(index=False):
             prices = np.array([np.asarray(p, dtype=float) for p in row.prices])
             units = np.array([np.asarray(u, dtype=np.int64) for u in row.cands])
@@ -138,22 +150,19 @@ def _score_chunks(batches, steps: int):
                 sharpe = np.where(vol != 0, ANNUALIZATION * mean / np.where(vol != 0, vol, 1.0), np.nan)
                 total = np.where(idx[:, 0] != 0, idx[:, -1] / np.where(idx[:, 0] != 0, idx[:, 0], 1.0),
                                  np.nan)
-            out.append(pd.DataFrame({
+            yield pd.DataFrame({
                 "portfolio_id": row.portfolio_id,
                 "symbols": [list(row.symbols)] * len(units),
                 "units": [list(map(int, u)) for u in units],
                 "mean_return": mean, "volatility": vol,
                 "sharpe": pd.Series(sharpe).where(~np.isnan(sharpe), None),
                 "total_return": pd.Series(total).where(~np.isnan(total), None),
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
+            })
 
 
-def score_candidates(matrix: DataFrame, steps: int = 10, min_assets: int = 2,
-                     max_assets: int = 6, chunk: int = 256) -> DataFrame:
+def score_candidates(matrix: DataFrame, steps: int = 10, chunk: int = 256) -> DataFrame:
     """(portfolio_id, symbols, units, mean_return, volatility, sharpe, total_return)
-    for every grid candidate of portfolios with ``min_assets``..``max_assets`` symbols.
+    for every grid candidate of portfolios with 2 to 6 symbols.
 
     Candidates are generated in Spark and grouped into chunks of about
     ``chunk`` per portfolio (so a group is bounded by the chunk size, never by
@@ -163,10 +172,10 @@ def score_candidates(matrix: DataFrame, steps: int = 10, min_assets: int = 2,
     """
     spark = matrix.sparkSession
     eligible = matrix.withColumn("n", F.size("symbols")).where(
-        F.col("n").between(min_assets, max_assets))
+        F.col("n").between(MIN_ASSETS, MAX_ASSETS))
     cands = unit_grid(eligible.select("portfolio_id", "n"), steps)
-    n_chunks = max(1, (math.comb(steps + max_assets - 1, max_assets - 1) + chunk - 1) // chunk)
-    chunked = cands.withColumn("chunk", F.pmod(F.xxhash64("units"), F.lit(n_chunks))).groupBy(
+    n_chunks = F.array(*[F.lit(math.ceil(math.comb(steps + n - 1, n - 1) / chunk)) for n in range(1, MAX_ASSETS + 1)])
+    chunked = cands.withColumn("chunk", F.pmod(F.xxhash64("units"), F.element_at(n_chunks, F.size("units")))).groupBy(
         "portfolio_id", "chunk").agg(F.collect_list("units").alias("cands"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = chunked.join(eligible.select("portfolio_id", "symbols", "prices"), "portfolio_id", "inner") \

@@ -14,6 +14,7 @@ from marketframe.operators.allocation import (
     price_matrix,
     range_sessions,
     score_candidates,
+    searchable,
     top_candidates,
     weighted_index,
 )
@@ -45,15 +46,19 @@ class Models:
     def days(self) -> DataFrame:
         return range_sessions(self.portfolios(), self.m.calendar)
 
-    def norm(self, panel: DataFrame | None = None) -> DataFrame:
-        panel = panel if panel is not None else self.m.panel()
-        return normalized_closes(self.weights().select("portfolio_id", "symbol"), self.days(), panel)
+    def norm(self) -> DataFrame:
+        return normalized_closes(self.weights().select("portfolio_id", "symbol"), self.days(), self.m.panel())
+
+    def matrix(self, panel: DataFrame) -> DataFrame:
+        """Prices of the portfolios that the grid search takes, one row each."""
+        holdings = searchable(self.weights().select("portfolio_id", "symbol"))
+        return price_matrix(normalized_closes(holdings, self.days(), panel))
 
     def index(self) -> DataFrame:
         return weighted_index(self.norm(), self.weights())
 
     def scored(self, steps: int = 10) -> DataFrame:
-        return score_candidates(price_matrix(self.norm()), steps)
+        return score_candidates(self.matrix(self.m.panel()), steps)
 
 
 def portfolio_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def optimized_vs_benchmark(spark: SparkSession, data_dir: str, steps: int = 10,
     m = Market(spark, data_dir, benchmark)
     models = Models(m)
     panel = m.panel()
-    matrix = price_matrix(models.norm(panel))
+    matrix = models.matrix(panel)
     best = best_candidate(score_candidates(matrix, steps)).select("portfolio_id", "units")
     path = best.join(matrix, "portfolio_id", "inner").select(
         "portfolio_id", F.arrays_zip(F.col("dates").alias("session_date"),

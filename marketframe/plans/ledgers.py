@@ -164,8 +164,8 @@ def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     partitioned by a hash bucket of the portfolio (``portfolio_bucket``, a
     fixed number of folders however many ledgers exist) and sorted by
     portfolio and date inside each file, so a reader of one portfolio prunes
-    to one folder and skips row groups by their statistics. Returns the
-    published values.
+    to one folder and skips row groups by their statistics. A large bucket is
+    written by as many tasks as its size needs. Returns the published values.
     """
     m = Market(spark, data_dir)
     book = Ledgers(m)
@@ -177,7 +177,8 @@ def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     vals = book.values(orders=orders).select("portfolio_id", "session_date", "value")
     bucket = F.pmod(F.xxhash64("portfolio_id"), F.lit(buckets)).cast("int")
     (vals.withColumn("portfolio_bucket", bucket)
-     .repartition("portfolio_bucket").sortWithinPartitions("portfolio_id", "session_date")
+     .hint("rebalance", "portfolio_bucket")
+     .sortWithinPartitions("portfolio_bucket", "portfolio_id", "session_date")
      .write.mode("overwrite").partitionBy("portfolio_bucket").parquet(f"{base}/values"))
     return spark.read.parquet(f"{base}/values").select("portfolio_id", "session_date", "value")
 

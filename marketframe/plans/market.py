@@ -149,12 +149,21 @@ def universe_members(spark: SparkSession, data_dir: str,
     )
 
 
+#: Columns that a matrix report may have when its symbols come from a list.
+MOST_COLUMNS = 1000
+
+
 def watchlist_symbols(spark: SparkSession, data_dir: str, list_name: str = "WATCHLIST",
                       benchmark: str = DEFAULT_BENCHMARK) -> list[str]:
-    """Members of one named list plus the benchmark, sorted: a caller-side
-    helper that fixes the columns of a matrix report (the list is small)."""
+    """Members of one named list plus the benchmark, sorted, to be the columns of a matrix report.
+
+    Raises ValueError for a list of more than ``MOST_COLUMNS`` symbols, which
+    is too wide for a report.
+    """
     mem = Market(spark, data_dir).tables.memberships
-    rows = mem.where(F.col("list_name") == list_name).select("symbol").distinct().collect()
+    rows = mem.where(F.col("list_name") == list_name).select("symbol").distinct().take(MOST_COLUMNS + 1)
+    if len(rows) > MOST_COLUMNS:
+        raise ValueError(f"{list_name} has more than {MOST_COLUMNS} symbols; name those to report")
     return sorted({r.symbol for r in rows} | {benchmark})
 
 

@@ -41,3 +41,18 @@ def test_published_tables_match_reference(spark, request, which, scratch):
                 sql_frame(data_dir, market.MARKET_PANEL_SQL), ["symbol", "session_date"])
     assert_same(market.ingest_bars(spark, data_dir, out_dir=f"{scratch}/bars"),
                 sql_frame(data_dir, market.INGEST_BARS_SQL), ["symbol", "bar_date"])
+
+
+def test_matrix_refuses_a_list_too_wide_for_a_report(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(market, "MOST_COLUMNS", 0)
+    with pytest.raises(ValueError, match="WATCHLIST"):
+        market.close_matrix(spark, small_dir)
+
+
+def test_close_matrix_holds_the_panel(spark, small_dir):
+    long = {(r.session_date, r.symbol): r.close for r in market.market_panel(spark, small_dir).collect()}
+    wide = market.close_matrix(spark, small_dir)
+    symbols = [c for c in wide.columns if c != "session_date"]
+    rows = wide.collect()
+    assert len(rows) == market.trading_sessions(spark, small_dir).count()
+    assert all(r[s] == long.get((r.session_date, s)) for r in rows for s in symbols)

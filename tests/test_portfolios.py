@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators.allocation import searchable
 from marketframe.plans import allocations, funds, market
 from tests.support import assert_same, sql_frame
 
@@ -107,6 +108,13 @@ def test_grid_search_matches_brute_force(spark, request, which):
     assert len(top) == sum(min(10, len(v)) for v in expected.values())
 
 
+def test_search_gathers_prices_of_small_portfolios_only(spark):
+    sizes = {1: 1, 2: 2, 3: 6, 4: 7, 5: 3000}
+    rows = [(p, f"S{i}") for p, n in sizes.items() for i in range(n)]
+    kept = searchable(spark.createDataFrame(rows, "portfolio_id long, symbol string"))
+    assert {r.portfolio_id: r["count"] for r in kept.groupBy("portfolio_id").count().collect()} == {2: 2, 3: 6}
+
+
 def test_optimized_index_starts_at_one(spark, small_dir):
     vs = allocations.optimized_vs_benchmark(spark, small_dir)
     first = vs.groupBy("portfolio_id").agg(F.min_by(F.struct("index_value", "benchmark_value"),
