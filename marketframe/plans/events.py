@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from marketframe.operators.benchmark import DEFAULT_BENCHMARK
 from marketframe.operators.bollinger import bollinger
-from marketframe.operators.matrix import symbol_matrix
+from marketframe.operators.matrix import symbol_blocks, symbol_matrix
 from marketframe.operators.ordering import number_rows
 from marketframe.operators.signals import (
     bollinger_event_flags,
@@ -179,6 +179,21 @@ def event_matrix(spark: SparkSession, data_dir: str, symbols: list[str] | None =
     return symbol_matrix(ev, m.calendar, "event", symbols)
 
 
+def watchlist_events(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Price-drop events of every WATCHLIST member and the benchmark, by session.
+
+    As ``event_matrix`` while the list fits its columns; a longer list gives one
+    row per session and block of symbols, with 1 or NULL for each in a map.
+    """
+    from marketframe.plans import market
+    members = market.watchlist_members(spark, data_dir)
+    if members.count() <= market.MOST_COLUMNS:
+        return event_matrix(spark, data_dir, threshold=threshold)
+    m = Market(spark, data_dir)
+    ev = detect_drops(m.panel().join(members, "symbol", "left_semi"), threshold).withColumn("event", F.lit(1))
+    return symbol_blocks(ev, m.calendar, "event", members, market.MOST_COLUMNS)
+
+
 # --- Reference statements (DuckDB) of the jobs above, used by the tests. ---
 
 # Benchmark return per session (flat when the benchmark has no bars) and neutral returns.

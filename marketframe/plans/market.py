@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.benchmark import DEFAULT_BENCHMARK
-from marketframe.operators.matrix import symbol_matrix
+from marketframe.operators.matrix import symbol_blocks, symbol_matrix
 from marketframe.operators.panel import PANEL_COLUMNS
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import CALENDAR_CTE, CLEAN_BARS_CTE, with_market
@@ -178,6 +178,27 @@ def close_matrix(spark: SparkSession, data_dir: str, symbols: list[str] | None =
     return symbol_matrix(panel, m.calendar, column, symbols)
 
 
+def watchlist_members(spark: SparkSession, data_dir: str, list_name: str = "WATCHLIST",
+                      benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Members of one named list plus the benchmark, each once, as a table for lists of any length."""
+    mem = Market(spark, data_dir).tables.memberships
+    listed = mem.where((F.col("list_name") == list_name) & F.col("symbol").isNotNull()).select("symbol")
+    return listed.union(spark.range(1).select(F.lit(benchmark))).distinct()
+
+
+def watchlist_closes(spark: SparkSession, data_dir: str, column: str = "close") -> DataFrame:
+    """One panel column of every WATCHLIST member and the benchmark, by session.
+
+    As ``close_matrix`` up to ``MOST_COLUMNS`` symbols; a longer list gives one
+    row per session and block of symbols, with the values in a map.
+    """
+    members = watchlist_members(spark, data_dir)
+    if members.count() <= MOST_COLUMNS:
+        return close_matrix(spark, data_dir, column=column)
+    m = Market(spark, data_dir)
+    return symbol_blocks(m.panel().join(members, "symbol", "left_semi"), m.calendar, column, members, MOST_COLUMNS)
+
+
 # --- Reference statements (DuckDB) of the jobs above, used by the tests. ---
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.plans import analytics, market
+from marketframe.plans import analytics, events, market
 from tests.support import assert_same, sql_frame
 
 CASES = [
@@ -49,6 +49,19 @@ def test_matrix_refuses_a_list_too_wide_for_a_report(spark, small_dir, monkeypat
         market.close_matrix(spark, small_dir)
 
 
+def test_long_watchlists_are_reported_in_blocks(spark, small_dir, monkeypatch):
+    for report, matrix in ((market.watchlist_closes, market.close_matrix), (events.watchlist_events, events.event_matrix)):
+        wide = matrix(spark, small_dir)
+        symbols = wide.columns[1:]
+        expected = {(r.session_date, s): r[s] for r in wide.collect() for s in symbols}
+        assert report(spark, small_dir).columns == wide.columns
+        with monkeypatch.context() as limit:
+            limit.setattr(market, "MOST_COLUMNS", 1)
+            rows = report(spark, small_dir).collect()
+        found = [((r.session_date, s), v) for r in rows for s, v in r["values"].items()]
+        assert len(found) == len(expected) and dict(found) == expected
+
+
 def test_close_matrix_holds_the_panel(spark, small_dir):
     long = {(r.session_date, r.symbol): r.close for r in market.market_panel(spark, small_dir).collect()}
     wide = market.close_matrix(spark, small_dir)
