@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.bytepairs import read_ranks, token_digests
 from marketframe.llm.contamination import leaked_passages
 from marketframe.llm.language import fit_languages, identify_language
 from marketframe.llm.licences import scan_licences
@@ -80,3 +83,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar = fit_toxicity(texts, read_labels(spark, data_dir, "toxic").filter(~held_out))
     scored = score_toxicity(texts, grammar)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of what they decode to.
+
+    ``tokenizer_dir`` holds the rank file; by default it is the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_digests(read_documents(spark, data_dir), ranks)
