@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.bytepairs import read_ranks, token_digests
 from marketframe.llm.contamination import leaked_passages
+from marketframe.llm.divergence import audit_sources
 from marketframe.llm.language import fit_languages, identify_language
 from marketframe.llm.licences import scan_licences
 from marketframe.llm.mixing import mix_sources
 from marketframe.llm.neardup import near_duplicates
 from marketframe.llm.passages import repeated_passages
 from marketframe.llm.quality import fit_quality, score_quality
+from marketframe.llm.resampling import resample
 from marketframe.llm.samples import fold
 from marketframe.llm.sharding import shard_index
 from marketframe.llm.tables import read_documents, read_labels
@@ -93,3 +95,13 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """
     ranks = read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return token_digests(read_documents(spark, data_dir), ranks)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts."""
+    return resample(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of a language differ in their words, and by which words."""
+    return audit_sources(read_documents(spark, data_dir))
