@@ -1,5 +1,8 @@
 """Per-symbol analytics over the filled panel: returns, performance,
-Bollinger indicators, market-neutral returns, list indices and quantiles."""
+Bollinger indicators, market-neutral returns, list indices and quantiles.
+
+Where a job takes ``scope``, that is any of ``symbols``, ``start`` and ``end``: the
+feed is cut to them before gaps are filled (see ``plans.context.Market``)."""
 
 from __future__ import annotations
 
@@ -17,35 +20,34 @@ from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import BOLLINGER_CTE, RETURNS_CTE, with_market
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Daily simple return of every symbol's adjusted close on every session."""
-    panel = Market(spark, data_dir).panel()
+    panel = Market(spark, data_dir, **scope).panel()
     return with_returns(panel).select("symbol", "session_date", "session", "close", "ret")
 
 
-def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_prices(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Close over first close, beside the running product of daily growth
     (the two agree up to rounding)."""
-    panel = with_returns(Market(spark, data_dir).panel())
+    panel = with_returns(Market(spark, data_dir, **scope).panel())
     return cumulative_growth(normalize(panel)).select(
         "symbol", "session_date", "normalized", "cumulative")
 
 
-def symbol_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_performance(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Sharpe ratio, volatility, mean daily return and total return per symbol."""
-    panel = Market(spark, data_dir).panel()
+    panel = Market(spark, data_dir, **scope).panel()
     return series_stats(panel, ["symbol"], "session", {"": "close"}, date_col="session_date")
 
 
-def bollinger_frame(m: Market, lookback: int = 20, width: float = 1.0, level: float = 1.0,
-                    keep_received: bool = False) -> DataFrame:
-    return crossings(bollinger(m.panel(keep_received), lookback, width), level)
+def bollinger_frame(m: Market, lookback: int = 20, width: float = 1.0, level: float = 1.0) -> DataFrame:
+    return crossings(bollinger(m.panel(), lookback, width), level)
 
 
 def bollinger_report(spark: SparkSession, data_dir: str, lookback: int = 20, width: float = 1.0,
-                     level: float = 1.0) -> DataFrame:
+                     level: float = 1.0, **scope) -> DataFrame:
     """Bollinger mean, bands, value and crossing flags per symbol and session."""
-    b = bollinger_frame(Market(spark, data_dir), lookback, width, level)
+    b = bollinger_frame(Market(spark, data_dir, **scope), lookback, width, level)
     return b.select("symbol", "session_date", "close", "mean", "std", "upper", "lower", "z",
                     "upper_cross", "lower_cross")
 
@@ -62,9 +64,9 @@ def crossing_rows(b: DataFrame, extra=()) -> DataFrame:
 
 
 def band_crossings(spark: SparkSession, data_dir: str, lookback: int = 20, width: float = 1.0,
-                   level: float = 1.0) -> DataFrame:
+                   level: float = 1.0, **scope) -> DataFrame:
     """Only the sessions where a Bollinger value enters or leaves a band."""
-    return crossing_rows(bollinger_frame(Market(spark, data_dir), lookback, width, level))
+    return crossing_rows(bollinger_frame(Market(spark, data_dir, **scope), lookback, width, level))
 
 
 def neutral_returns(m: Market, panel: DataFrame | None = None) -> DataFrame:
@@ -80,15 +82,15 @@ def neutral_returns(m: Market, panel: DataFrame | None = None) -> DataFrame:
 
 
 def market_neutral_returns(spark: SparkSession, data_dir: str,
-                           benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                           benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Each symbol's daily return minus the benchmark's on the same session."""
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     n = neutral_returns(m).where(F.col("symbol") != F.lit(benchmark))
     return n.select("symbol", "session_date", "ret", "benchmark_ret", "neutral")
 
 
 def list_index_performance(spark: SparkSession, data_dir: str,
-                           benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                           benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Equal-weight buy-and-hold index of each symbol list beside the benchmark.
 
     Members are the distinct listed symbols with bars. The index of a session
@@ -97,7 +99,7 @@ def list_index_performance(spark: SparkSession, data_dir: str,
     aggregate; the benchmark close joins by session (broadcast, one row per
     session).
     """
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     panel = normalize(m.panel()).select("symbol", "session", "session_date", "normalized")
     members = m.tables.memberships.select("list_name", "symbol").distinct()
     joined = panel.join(members, "symbol", "inner")
@@ -114,14 +116,14 @@ def list_index_performance(spark: SparkSession, data_dir: str,
         "benchmark_sharpe", "benchmark_total_return")
 
 
-def daily_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def daily_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000, **scope) -> DataFrame:
     """Approximate 1st, 5th, 50th and 95th percentiles of each symbol's daily returns.
 
     Only returns between two observed sessions count. ``percentile_approx``
     keeps a bounded sketch per symbol and merges partial sketches across
     tasks; ``accuracy`` 10,000 bounds the rank error by 0.01% of n.
     """
-    panel = Market(spark, data_dir).panel()
+    panel = Market(spark, data_dir, **scope).panel()
     w = Window.partitionBy("symbol").orderBy("session")
     rets = with_returns(panel).withColumn("prev_observed", F.lag("observed").over(w))
     valid = rets.where(F.col("observed") & F.col("prev_observed") & F.col("ret").isNotNull())
@@ -131,20 +133,20 @@ def daily_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                                        enumerate(["p01", "p05", "p50", "p95"])])
 
 
-def symbol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_drawdowns(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Deepest peak-to-trough fall of every symbol's adjusted close, with its
     peak and trough sessions (see :func:`marketframe.operators.stats.max_drawdown`).
     The panel is already partitioned by symbol, so the running window needs
     no further exchange."""
-    panel = Market(spark, data_dir).panel()
+    panel = Market(spark, data_dir, **scope).panel()
     dd = max_drawdown(panel, ["symbol"], "session", "close", "session_date")
     return dd.select("symbol", "max_drawdown", "peak_date", F.col("peak_value").alias("peak_close"),
                      "trough_date", F.col("trough_value").alias("trough_close"))
 
 
-def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_recoveries(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """When each symbol's close first regained the peak before its deepest fall, or that it never did."""
-    found = drawdown_recovery(Market(spark, data_dir).panel(), ["symbol"], "session", "close", "session_date")
+    found = drawdown_recovery(Market(spark, data_dir, **scope).panel(), ["symbol"], "session", "close", "session_date")
     return found.select("symbol", "max_drawdown", F.col("peak_value").alias("peak_close"), "trough_date",
                         "recovery_date", F.col("rows_to_recover").cast("int").alias("sessions_to_recover"))
 

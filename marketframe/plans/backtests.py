@@ -19,6 +19,9 @@ checkpointed into the shared folder, so signal detection and valuation read
 one written table instead of shuffling the raw feed twice. Orders are netted
 per (strategy, symbol, session) before pricing, so the valuation windows hold
 at most one row per session and symbol.
+
+``scope`` is any of ``symbols``, ``start`` and ``end``: the feed is cut to them
+before gaps are filled.
 """
 
 from __future__ import annotations
@@ -118,10 +121,10 @@ def _daily_report(values: DataFrame, key: str) -> DataFrame:
 
 def price_drop_backtest(spark: SparkSession, data_dir: str, threshold: float = 5.0, hold: int = 5,
                         quantity: int = 100, opening_cash: float = 50_000.0,
-                        benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None) -> DataFrame:
+                        benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None, **scope) -> DataFrame:
     """Trade every price drop of the market; daily value beside the rescaled benchmark."""
-    m = Market(spark, data_dir, benchmark)
-    base = output_dir(spark, "price_drop_backtest", out_dir)
+    m = Market(spark, data_dir, benchmark, **scope)
+    base = output_dir(spark, "price_drop_backtest", data_dir, out_dir)
     panel = backtest_panel(m)
     events = price_drop_events(panel, threshold).select("symbol", "session", F.lit("price_drop").alias("strategy"))
     _, values, _ = run_backtest(m, events, panel, opening_cash, base, hold=hold, quantity=quantity)
@@ -130,10 +133,10 @@ def price_drop_backtest(spark: SparkSession, data_dir: str, threshold: float = 5
 
 def bollinger_backtest(spark: SparkSession, data_dir: str, lookback: int = 20, variant: str = "a",
                        hold: int = 5, quantity: int = 100, opening_cash: float = 100_000.0,
-                       benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None) -> DataFrame:
+                       benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None, **scope) -> DataFrame:
     """Trade Bollinger events of one rule variant; daily value beside the rescaled benchmark."""
-    m = Market(spark, data_dir, benchmark)
-    base = output_dir(spark, "bollinger_backtest", out_dir)
+    m = Market(spark, data_dir, benchmark, **scope)
+    base = output_dir(spark, "bollinger_backtest", data_dir, out_dir)
     panel = backtest_panel(m)
     z = bollinger(panel, lookback).select("symbol", "session", "session_date", "close", "z")
     bench_z = z.where(F.col("symbol") == F.lit(benchmark)).select("session", F.col("z").alias("benchmark_z"))
@@ -145,7 +148,7 @@ def bollinger_backtest(spark: SparkSession, data_dir: str, lookback: int = 20, v
 
 def list_backtests(spark: SparkSession, data_dir: str, threshold: float = 5.0, hold: int = 5,
                    quantity: int = 100, opening_cash: float = 50_000.0,
-                   benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None) -> DataFrame:
+                   benchmark: str = DEFAULT_BENCHMARK, out_dir: str | None = None, **scope) -> DataFrame:
     """The price-drop backtest run on each named symbol list, one summary row per list.
 
     Events are detected once over the whole panel and then joined to the
@@ -153,8 +156,8 @@ def list_backtests(spark: SparkSession, data_dir: str, threshold: float = 5.0, h
     Every list is one ledger keyed by its name; the valuation windows are
     partitioned by (list, symbol) and by list, with one row per session.
     """
-    m = Market(spark, data_dir, benchmark)
-    base = output_dir(spark, "list_backtests", out_dir)
+    m = Market(spark, data_dir, benchmark, **scope)
+    base = output_dir(spark, "list_backtests", data_dir, out_dir)
     panel = backtest_panel(m)
     members = m.tables.memberships.select("list_name", "symbol").distinct()
     drops = price_drop_events(panel, threshold).select("symbol", "session")

@@ -1,5 +1,9 @@
 """Signal jobs: price-drop and Bollinger events, threshold sweeps, event
-studies and the order ledgers generated from events."""
+studies and the order ledgers generated from events.
+
+Where a job takes ``scope``, that is any of ``symbols``, ``start`` and ``end``: the
+feed is cut to them before gaps are filled (see ``plans.context.Market``).
+"""
 
 from __future__ import annotations
 
@@ -27,9 +31,9 @@ from marketframe.plans.reference_sql import BOLLINGER_CTE, RETURNS_CTE, with_mar
 ORDER_SORT = ("order_date", "symbol", "side", "quantity")
 
 
-def price_drop_events(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def price_drop_events(spark: SparkSession, data_dir: str, threshold: float = 5.0, **scope) -> DataFrame:
     """Sessions on which a symbol's traded close falls through ``threshold``."""
-    ev = detect_drops(Market(spark, data_dir).panel(), threshold)
+    ev = detect_drops(Market(spark, data_dir, **scope).panel(), threshold)
     return ev.select("symbol", "session_date", "session", "prev_actual_close", "actual_close")
 
 
@@ -42,18 +46,18 @@ def bollinger_z_frames(m: Market, lookback: int = 20):
 
 
 def bollinger_events(spark: SparkSession, data_dir: str, lookback: int = 20,
-                     benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                     benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Bollinger values falling through -2 while the benchmark's is high, with a
     flag per rule variant (a: ``<= -2``, benchmark ``>= 1.0``; b: ``< -2``,
     ``>= 1.1``; c: ``< -2``, ``>= 1.4``). The benchmark is scanned too."""
-    z, bench = bollinger_z_frames(Market(spark, data_dir, benchmark), lookback)
+    z, bench = bollinger_z_frames(Market(spark, data_dir, benchmark, **scope), lookback)
     ev = detect_bollinger(z, bench)
     return ev.select("symbol", "session_date", "prev_z", "z", "benchmark_z", "in_a", "in_b", "in_c")
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(5.0, 6.0, 8.0, 9.0)) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=(5.0, 6.0, 8.0, 9.0), **scope) -> DataFrame:
     """Price-drop event counts per threshold over the whole market, one pass."""
-    m = Market(spark, data_dir)
+    m = Market(spark, data_dir, **scope)
     hits = threshold_crossings(m.panel(), thresholds)
     agg = hits.groupBy("threshold").agg(
         F.count(F.lit(1)).alias("events"),
@@ -84,9 +88,9 @@ def drop_flags(m: Market, threshold: float = 5.0) -> DataFrame:
 
 
 def event_windows(spark: SparkSession, data_dir: str, threshold: float = 5.0, before: int = 20,
-                  after: int = 20, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                  after: int = 20, benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Market-neutral cumulative path of every price-drop event, offsets -20..20."""
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     return event_paths(drop_flags(m, threshold), "is_event", m.last_session, before, after)
 
 
@@ -110,31 +114,31 @@ def bollinger_study_frame(m: Market, lookback: int = 20) -> DataFrame:
 
 
 def bollinger_event_study(spark: SparkSession, data_dir: str, lookback: int = 20, before: int = 20,
-                          after: int = 20, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                          after: int = 20, benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Average market-neutral path around Bollinger events (variant a)."""
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     paths = event_paths(bollinger_study_frame(m, lookback), "is_event", m.last_session, before, after)
     return event_profile(paths)
 
 
 def list_event_study(spark: SparkSession, data_dir: str, threshold: float = 5.0, before: int = 20,
-                     after: int = 20, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                     after: int = 20, benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Price-drop profile per named symbol list; a symbol in two lists counts in both.
 
     Paths are computed once per event and then joined to the list memberships.
     """
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     paths = event_paths(drop_flags(m, threshold), "is_event", m.last_session, before, after)
     members = m.tables.memberships.select("list_name", "symbol").distinct()
     return event_profile(paths.join(members, "symbol", "inner"), keys=("list_name",))
 
 
 def event_study_by_year(spark: SparkSession, data_dir: str, threshold: float = 5.0, before: int = 20,
-                        after: int = 20, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+                        after: int = 20, benchmark: str = DEFAULT_BENCHMARK, **scope) -> DataFrame:
     """Price-drop profile per calendar year of the event, to see whether the
     signal's average path changes over time. The year is a grouping key of
     the same partial aggregate as the overall profile."""
-    m = Market(spark, data_dir, benchmark)
+    m = Market(spark, data_dir, benchmark, **scope)
     paths = event_paths(drop_flags(m, threshold), "is_event", m.last_session, before, after)
     dated = paths.withColumn("event_year", F.year("event_date"))
     return event_profile(dated, keys=("event_year",))
@@ -153,25 +157,25 @@ def bollinger_order_frame(m: Market, lookback: int = 20, variant: str = "a", hol
 
 
 def price_drop_orders(spark: SparkSession, data_dir: str, threshold: float = 5.0, hold: int = 5,
-                      quantity: int = 100) -> DataFrame:
+                      quantity: int = 100, **scope) -> DataFrame:
     """Sorted order ledger from price drops: buy on the event, sell ``hold`` sessions later."""
-    orders = drop_orders(Market(spark, data_dir), threshold, hold, quantity)
+    orders = drop_orders(Market(spark, data_dir, **scope), threshold, hold, quantity)
     return number_rows(orders, ORDER_SORT).select("seq", *ORDER_SORT)
 
 
 def bollinger_orders(spark: SparkSession, data_dir: str, lookback: int = 20, variant: str = "a",
-                     hold: int = 5, quantity: int = 100) -> DataFrame:
+                     hold: int = 5, quantity: int = 100, **scope) -> DataFrame:
     """Sorted order ledger from Bollinger events of one rule variant."""
-    orders = bollinger_order_frame(Market(spark, data_dir), lookback, variant, hold, quantity)
+    orders = bollinger_order_frame(Market(spark, data_dir, **scope), lookback, variant, hold, quantity)
     return number_rows(orders, ORDER_SORT).select("seq", *ORDER_SORT)
 
 
 def event_matrix(spark: SparkSession, data_dir: str, symbols: list[str] | None = None,
-                 threshold: float = 5.0) -> DataFrame:
+                 threshold: float = 5.0, **scope) -> DataFrame:
     """Session-by-symbol matrix of price-drop events, 1 or NULL, for a caller-given
     symbol list (default: the WATCHLIST members and the benchmark)."""
     from marketframe.plans.market import watchlist_symbols
-    m = Market(spark, data_dir)
+    m = Market(spark, data_dir, **scope)
     if symbols is None:
         symbols = watchlist_symbols(spark, data_dir)
     panel = m.panel().where(F.col("symbol").isin(symbols))

@@ -22,7 +22,6 @@ from marketframe.operators.stats import max_drawdown, series_stats
 from marketframe.operators.stats import rolling_sharpe as with_rolling_sharpe
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import with_market
-from marketframe.sources.bars import closed_dates, on_session
 from marketframe.sources.ledgers import classify_orders, rejected_orders, valid_orders
 from marketframe.workspace import cut_lineage, output_dir
 
@@ -36,14 +35,8 @@ class Ledgers:
         self.m = market
         self.tables = market.tables
 
-    def traded_symbols(self) -> DataFrame:
-        """Symbols with a clean bar on some session."""
-        closed = closed_dates(self.m.holidays)
-        clean = self.m.clean().where(on_session(F.col("bar_date"), closed))
-        return clean.select("symbol").distinct()
-
     def classified(self) -> DataFrame:
-        return classify_orders(self.tables.ledger_orders, self.m.calendar, self.traded_symbols())
+        return classify_orders(self.tables.ledger_orders, self.m.calendar, self.m.traded_symbols())
 
     def all_valid(self) -> DataFrame:
         """Valid orders of every portfolio id found in the ledgers."""
@@ -91,7 +84,7 @@ def ingest_ledger_orders(spark: SparkSession, data_dir: str, out_dir: str | None
     validation joins. Returns the published orders.
     """
     book = Ledgers(Market(spark, data_dir))
-    base = output_dir(spark, "ingest_ledger_orders", out_dir)
+    base = output_dir(spark, "ingest_ledger_orders", data_dir, out_dir)
     classified = cut_lineage(book.classified())
     (valid_orders(classified).withColumn("order_year", F.year("order_date"))
      .write.mode("overwrite").partitionBy("order_year").parquet(f"{base}/orders"))
@@ -169,7 +162,7 @@ def value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     m = Market(spark, data_dir)
     book = Ledgers(m)
-    base = output_dir(spark, "value_ledger", out_dir)
+    base = output_dir(spark, "value_ledger", data_dir, out_dir)
     classified = cut_lineage(book.classified())
     rejected_orders(classified).write.mode("overwrite").parquet(f"{base}/quarantine")
     ids = book.ledger_portfolios().select("portfolio_id")

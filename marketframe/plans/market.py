@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.benchmark import DEFAULT_BENCHMARK
 from marketframe.operators.matrix import symbol_blocks, symbol_matrix
-from marketframe.operators.panel import PANEL_COLUMNS
-from marketframe.plans.context import Market
+from marketframe.plans.context import Market, panel_inputs, read_panel, store_panel
 from marketframe.plans.reference_sql import CALENDAR_CTE, CLEAN_BARS_CTE, with_market
 from marketframe.sources.bars import (
     BAR_COLUMNS,
@@ -17,7 +16,8 @@ from marketframe.sources.bars import (
     nan_as_null,
     on_session,
 )
-from marketframe.workspace import output_dir
+from marketframe.publication import new_run, publish
+from marketframe.workspace import job_dir, output_dir
 
 
 def trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +29,19 @@ def trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the filled daily panel and publish it for later jobs.
+    """Build the filled daily panel from the feed and publish it for all other jobs.
 
-    The table is written partitioned by year, rows sorted by symbol and
-    session inside each file, so date-bounded readers prune folders and
-    symbol filters skip row groups. The returned frame reads the written table.
+    The table is bucketed by symbol. Jobs over the same data folder read it instead
+    of the feed until bars or holidays change. The returned frame reads the
+    written table.
     """
-    path = output_dir(spark, "market_panel", out_dir)
-    panel = Market(spark, data_dir).panel()
-    (panel.withColumn("year", F.year("session_date"))
-     .sortWithinPartitions("symbol", "session")
-     .write.mode("overwrite").partitionBy("year").parquet(path))
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    run = new_run(out_dir.rstrip("/") if out_dir else job_dir(spark, "market_panel", data_dir))
+    inputs = panel_inputs(spark, data_dir)
+    m = Market(spark, data_dir)
+    m.stored = None
+    buckets = store_panel(m.panel(), m.sessions_row, m.bars.count(), run)
+    publish(spark, run, f"{inputs}.{buckets}")
+    return read_panel(spark, run, buckets)
 
 
 def ingest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def ingest_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     a rerun. Returns the clean table as written.
     """
     m = Market(spark, data_dir)
-    base = output_dir(spark, "ingest_bars", out_dir)
+    base = output_dir(spark, "ingest_bars", data_dir, out_dir)
     closed = closed_dates(m.holidays)
     clean = m.clean().where(on_session(F.col("bar_date"), closed))
     quarantine = m.bars.where(~on_session(F.col("bar_date"), closed))

@@ -8,7 +8,7 @@ executor re-reads a written table instead of recomputing from the raw scan.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -39,18 +39,32 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for the tables a job publishes: ``out_dir`` if given, else a
-    folder named after the job inside the shared folder."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/marketframe/{job}"
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, never reused folder for one run of a job (stream checkpoints,
-    scratch tables)."""
-    return f"{shared_dir(spark)}/marketframe/runs/{job}-{uuid.uuid4().hex}"
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, the same from every working folder."""
+    found, fs = _hadoop_path(spark, path)
+    return found.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of one job over one data folder, inside the shared folder."""
+    key = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/marketframe/{job}/{key}"
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Where one run of a job writes its tables: ``out_dir`` if given, else a new folder.
+
+    Without ``out_dir`` no run touches what another has written, so a table that
+    is still being read stays whole. Old runs may be removed when nobody reads
+    them any more.
+    """
+    return out_dir.rstrip("/") if out_dir else f"{job_dir(spark, job, data_dir)}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -59,16 +73,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system access in tests."""
-    return path[5:] if path.startswith("file:") else path
+def exists(path: str, spark: SparkSession) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    found, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
-def exists(path: str, spark: SparkSession | None = None) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    if spark is None:
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies in ``folder``; none if it does not exist."""
+    found, fs = _hadoop_path(spark, folder)
+    return sorted(f.getPath().getName() for f in fs.listStatus(found)) if fs.exists(found) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; readers see it or they do not."""
+    found, fs = _hadoop_path(spark, path)
+    if not fs.createNewFile(found):
+        raise FileExistsError(path)
