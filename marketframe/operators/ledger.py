@@ -14,15 +14,15 @@ a grouped sum, a running sum and a join, with no sequential loop:
   portfolio-symbol-session triples;
 * cash is the opening cash plus the running sum of daily cash flows, spread
   over the span the same way;
-* value is cash plus the market value of the holdings, summed per
-  (portfolio, session).
+* value is cash plus the market value of the holdings. Positions meet each
+  symbol's closes as one array and are summed per (portfolio, session).
 
 A ledger's span runs from its first to its last valid order date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -122,11 +122,48 @@ def profit_by_symbol(orders: DataFrame, panel: DataFrame) -> DataFrame:
         F.round(-F.sum(F.col("shares") * F.col("close")), 6).alias("profit"))
 
 
-def ledger_values(held: DataFrame, cash: DataFrame, panel: DataFrame) -> DataFrame:
-    """(portfolio_id, session, value): cash plus the market value of holdings."""
-    close = panel.select("symbol", "session", "close")
-    market = held.join(close, ["symbol", "session"], "inner").groupBy("portfolio_id", "session").agg(
-        F.sum(F.col("shares") * F.col("close")).alias("__held"))
-    return cash.join(market, ["portfolio_id", "session"], "left").select(
-        "portfolio_id", "session",
-        (F.col("cash") + F.coalesce(F.col("__held"), F.lit(0.0))).alias("value"))
+def closes_by_symbol(panel: DataFrame, columns) -> DataFrame:
+    """(symbol, closes): the price ``columns`` of every session in order, one row for each symbol."""
+    day = F.struct("session", *columns)
+    return panel.groupBy("symbol").agg(F.sort_array(F.collect_list(day)).alias("closes"))
+
+
+def value_ledgers(orders: DataFrame, panel: DataFrame, opening_cash: DataFrame,
+                  prices: dict[str, str] | None = None) -> DataFrame:
+    """(portfolio_id, session, value) on every session of each ledger's span.
+
+    ``opening_cash`` is (portfolio_id, opening_cash). ``prices`` maps each value
+    column to the panel column that orders and holdings are priced by; several
+    are worked out in one pass.
+
+    A position is one row for the time that its number of shares stays the same. It
+    meets the symbol's closes as one array, and its daily values are added up
+    for each ledger and session before they are shuffled, so no exchange holds a
+    row for each ledger, symbol and session.
+    """
+    prices = prices or {"value": "close"}
+    net = orders.groupBy("portfolio_id", "symbol", "session").agg(F.sum("signed_quantity").alias("net"))
+    position = Window.partitionBy("portfolio_id", "symbol").orderBy("session")
+    shares = F.sum("net").over(position.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    steps = net.withColumns({"shares": shares, "until": F.lead("session").over(position) - 1})
+    spans = ledger_spans(orders)
+    steps = steps.join(spans.select("portfolio_id", "last_session"), "portfolio_id")
+    days = F.when(F.col("shares") != 0, F.coalesce("until", "last_session") - F.col("session") + 1).otherwise(1)
+    held = steps.join(closes_by_symbol(panel, prices.values()), "symbol").select(
+        "portfolio_id", "session", "net", "shares", F.explode(F.slice("closes", F.col("session") + 1, days)).alias("day"))
+
+    sums = []
+    for out, column in prices.items():
+        price = F.col("day")[column]
+        sums += [F.sum(F.col("shares") * price).alias(f"held_{out}"),
+                 F.sum(F.when(F.col("day.session") == F.col("session"), F.col("net") * price)).alias(f"spent_{out}")]
+    daily = held.groupBy("portfolio_id", F.col("day.session").alias("session")).agg(*sums)
+    span = spans.select("portfolio_id", F.explode(F.sequence("first_session", "last_session")).alias("session"))
+    so_far = Window.partitionBy("portfolio_id").orderBy("session").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def value(out: str) -> Column:
+        spent = F.coalesce(F.sum(f"spent_{out}").over(so_far), F.lit(0.0))
+        return (F.col("opening_cash").cast("double") - spent + F.coalesce(f"held_{out}", F.lit(0.0))).alias(out)
+
+    whole = span.join(daily, ["portfolio_id", "session"], "left").join(opening_cash, "portfolio_id")
+    return whole.select("portfolio_id", "session", *[value(out) for out in prices])

@@ -61,29 +61,33 @@ def series_stats(df: DataFrame, keys, order: str, values: dict[str, str],
     return staged.groupBy(*keys).agg(*aggs)
 
 
-def max_drawdown(df: DataFrame, keys, order: str, value: str, date_col: str) -> DataFrame:
+def max_drawdown(df: DataFrame, keys, order: str, value: str, date_col: str,
+                 beside: dict[str, str] | None = None) -> DataFrame:
     """Deepest peak-to-trough fall of each series.
 
     ``drawdown`` of a row is value over the running peak minus 1; the result
     has one row per series with ``max_drawdown`` (the lowest drawdown, 0 for a
     series that never falls; ties to the earliest trough), ``peak_date`` and
     ``peak_value`` (the latest row at or before the trough holding the running
-    peak) and ``trough_date`` and ``trough_value``. One running window per
-    series and one grouped aggregate with partial aggregation.
+    peak) and ``trough_date`` and ``trough_value``. ``beside`` maps further output
+    columns to columns of the same rows whose deepest fall is wanted too. One
+    running window per series and one grouped aggregate with partial aggregation.
     """
+    beside = beside or {}
     keys = list(keys)
     run = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding,
                                                                Window.currentRow)
     peak = F.max(F.struct(F.col(value).alias("v"), F.col(date_col).alias("d"))).over(run)
-    staged = df.select(*keys, date_col, value, peak.alias("__peak")).withColumn(
+    others = [(F.try_divide(F.col(c), F.max(c).over(run)) - 1).alias(out) for out, c in beside.items()]
+    staged = df.select(*keys, date_col, value, peak.alias("__peak"), *others).withColumn(
         "__dd", F.try_divide(F.col(value), F.col("__peak.v")) - F.lit(1.0))
-    worst = F.min(F.struct(
+    worst = F.min(F.when(F.col("__dd").isNotNull(), F.struct(
         F.col("__dd").alias("dd"), F.col(date_col).alias("trough_date"),
         F.col(value).alias("trough_value"), F.col("__peak.d").alias("peak_date"),
-        F.col("__peak.v").alias("peak_value")))
-    out = staged.where(F.col("__dd").isNotNull()).groupBy(*keys).agg(worst.alias("w"))
+        F.col("__peak.v").alias("peak_value"))))
+    out = staged.groupBy(*keys).agg(worst.alias("w"), *[F.min(c).alias(c) for c in beside]).where("w is not null")
     return out.select(*keys, F.col("w.dd").alias("max_drawdown"), "w.peak_date", "w.peak_value",
-                      "w.trough_date", "w.trough_value")
+                      "w.trough_date", "w.trough_value", *beside)
 
 
 def drawdown_recovery(df: DataFrame, keys, order: str, value: str, date_col: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.benchmark import DEFAULT_BENCHMARK, rescale_to_first
 from marketframe.operators.bollinger import bollinger
-from marketframe.operators.ledger import cash_balance, daily_trades, holdings, ledger_spans, ledger_values
+from marketframe.operators.ledger import value_ledgers
 from marketframe.operators.signals import bollinger_events, events_to_orders, price_drop_events
 from marketframe.operators.stats import series_stats
 from marketframe.plans.context import Market
@@ -61,10 +61,7 @@ def value_generated(m: Market, orders: DataFrame, panel: DataFrame, opening_cash
     if key != "portfolio_id":
         o = o.withColumnRenamed(key, "portfolio_id")
         opening_cash = opening_cash.withColumnRenamed(key, "portfolio_id")
-    trades = daily_trades(o, panel)
-    held = holdings(trades, ledger_spans(o))
-    cash = cash_balance(trades, opening_cash)
-    vals = ledger_values(held, cash, panel).join(F.broadcast(m.calendar), "session", "inner")
+    vals = value_ledgers(o, panel, opening_cash).join(F.broadcast(m.calendar), "session", "inner")
     return vals.withColumnRenamed("portfolio_id", key) if key != "portfolio_id" else vals
 
 

@@ -13,9 +13,9 @@ from marketframe.operators.ledger import (
     daily_trades as net_trades,
     holdings,
     ledger_spans,
-    ledger_values,
     price_orders,
     profit_by_symbol,
+    value_ledgers,
 )
 from marketframe.operators.ordering import number_rows
 from marketframe.operators.stats import max_drawdown, series_stats
@@ -59,11 +59,7 @@ class Ledgers:
         panel = panel if panel is not None else self.m.panel()
         orders = orders if orders is not None else self.orders()
         opening = opening_cash if opening_cash is not None else self.opening_cash()
-        trades = net_trades(orders, panel)
-        held = holdings(trades, ledger_spans(orders))
-        cash = cash_balance(trades, opening)
-        vals = ledger_values(held, cash, panel)
-        return vals.join(F.broadcast(self.m.calendar), "session", "inner")
+        return value_ledgers(orders, panel, opening).join(F.broadcast(self.m.calendar), "session", "inner")
 
     def performance(self, values: DataFrame) -> DataFrame:
         """Statistics of each value series and of the benchmark on the same sessions."""
@@ -196,17 +192,14 @@ def ledger_benchmark_overlay(spark: SparkSession, data_dir: str,
 def ledger_drawdowns(spark: SparkSession, data_dir: str,
                      benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Deepest fall of each ledger's daily value, beside the benchmark's deepest
-    fall over the same sessions. Both series are measured in one pass: the
-    benchmark close is broadcast by session (one row per session)."""
+    fall over the same sessions. Both are measured in one pass: the benchmark
+    close is broadcast by session (one row per session)."""
     m = Market(spark, data_dir, benchmark)
     bench = m.benchmark_close(out="bench").select("session", "bench")
     vals = Ledgers(m).values().join(F.broadcast(bench), "session", "inner")
-    own = max_drawdown(vals, ["portfolio_id"], "session", "value", "session_date")
-    ref = max_drawdown(vals, ["portfolio_id"], "session", "bench", "session_date").select(
-        "portfolio_id", F.col("max_drawdown").alias("benchmark_max_drawdown"))
-    return own.join(ref, "portfolio_id", "inner").select(
-        "portfolio_id", "max_drawdown", "peak_date", "peak_value", "trough_date", "trough_value",
-        "benchmark_max_drawdown")
+    found = max_drawdown(vals, ["portfolio_id"], "session", "value", "session_date", {"benchmark_max_drawdown": "bench"})
+    return found.select("portfolio_id", "max_drawdown", "peak_date", "peak_value", "trough_date", "trough_value",
+                        "benchmark_max_drawdown")
 
 
 def top_ledgers_by_return(spark: SparkSession, data_dir: str, k: int = 20,
