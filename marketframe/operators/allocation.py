@@ -113,13 +113,17 @@ def index_array(prices: Column, units: Column, steps: int = 10) -> Column:
         lambda acc, up: F.zip_with(acc, up["p"], lambda a, p: a + up["u"] / F.lit(float(steps)) * p))
 
 
-SCORE_SCHEMA = ("portfolio_id long, symbols array<string>, units array<int>, mean_return double, "
-                "volatility double, sharpe double, total_return double")
+SCORE_COLUMNS = ("symbols array<string>, units array<int>, mean_return double, volatility double, "
+                 "sharpe double, total_return double")
+#: Sharpe ratios closer than this to a chunk's best may tie with it.
+TIE = 2e-9
 
 
-def _score_chunks(batches, steps: int):
+def _score_chunks(batches, steps: int, best_only: bool = False):
     """Score candidate chunks with NumPy: one matrix pass per chunk.
 
+    With ``best_only`` a chunk gives its best candidate and those that may tie with it.
+
     Each input row is one chunk of a portfolio's candidates (``cands``, an
     array of unit vectors) beside that portfolio's normalised closes
     (``prices``, one array per symbol). The index of every candidate is built
@@ -150,17 +154,25 @@ def _score_chunks(batches, steps: int):
                 sharpe = np.where(vol != 0, ANNUALIZATION * mean / np.where(vol != 0, vol, 1.0), np.nan)
                 total = np.where(idx[:, 0] != 0, idx[:, -1] / np.where(idx[:, 0] != 0, idx[:, 0], 1.0),
                                  np.nan)
-            yield pd.DataFrame({
-                "portfolio_id": row.portfolio_id,
+            table = pd.DataFrame({
+                "portfolio_id": [row.portfolio_id] * len(units),
                 "symbols": [list(row.symbols)] * len(units),
                 "units": [list(map(int, u)) for u in units],
                 "mean_return": mean, "volatility": vol,
                 "sharpe": pd.Series(sharpe).where(~np.isnan(sharpe), None),
                 "total_return": pd.Series(total).where(~np.isnan(total), None),
             })
+            yield table[sharpe >= np.nanmax(sharpe, initial=-np.inf) - TIE] if best_only else table
+
+
+def score_units(work: DataFrame, steps: int = 10, best_only: bool = False) -> DataFrame:
+    """Scores of the unit vectors in ``cands`` over ``prices``, for rows (portfolio_id, symbols, prices, cands)."""
+    key = work.schema["portfolio_id"].dataType.simpleString()
+    work = work.select("portfolio_id", "symbols", "prices", "cands")
+    return work.mapInPandas(lambda it: _score_chunks(it, steps, best_only), f"portfolio_id {key}, {SCORE_COLUMNS}")
 
 
-def score_candidates(matrix: DataFrame, steps: int = 10, chunk: int = 256) -> DataFrame:
+def score_candidates(matrix: DataFrame, steps: int = 10, chunk: int = 256, best_only: bool = False) -> DataFrame:
     """(portfolio_id, symbols, units, mean_return, volatility, sharpe, total_return)
     for every grid candidate of portfolios with 2 to 6 symbols.
 
@@ -168,7 +180,8 @@ def score_candidates(matrix: DataFrame, steps: int = 10, chunk: int = 256) -> Da
     ``chunk`` per portfolio (so a group is bounded by the chunk size, never by
     the grid). Each chunk meets its portfolio's price matrix in a join and is
     scored in an Arrow-batched NumPy pass; the chunks are spread over a fixed
-    number of tasks, which adaptive execution does not merge.
+    number of tasks, which adaptive execution does not merge. With ``best_only`` only
+    the candidates that may win leave a chunk. ``portfolio_id`` may be of any type.
     """
     spark = matrix.sparkSession
     eligible = matrix.withColumn("n", F.size("symbols")).where(
@@ -180,7 +193,7 @@ def score_candidates(matrix: DataFrame, steps: int = 10, chunk: int = 256) -> Da
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = chunked.join(eligible.select("portfolio_id", "symbols", "prices"), "portfolio_id", "inner") \
         .repartition(tasks, "portfolio_id", "chunk")
-    return work.mapInPandas(lambda it: _score_chunks(it, steps), SCORE_SCHEMA)
+    return score_units(work, steps, best_only)
 
 
 def best_candidate(scored: DataFrame) -> DataFrame:

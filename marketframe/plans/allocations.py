@@ -14,6 +14,7 @@ from marketframe.operators.allocation import (
     price_matrix,
     range_sessions,
     score_candidates,
+    score_units,
     searchable,
     top_candidates,
     weighted_index,
@@ -22,6 +23,7 @@ from marketframe.operators.benchmark import DEFAULT_BENCHMARK
 from marketframe.operators.stats import series_stats
 from marketframe.plans.context import Market
 from marketframe.plans.reference_sql import with_market
+from marketframe.workspace import cut_lineage
 
 
 class Models:
@@ -107,6 +109,44 @@ def allocation_top_k(spark: SparkSession, data_dir: str, k: int = 10, steps: int
                       "total_return")
 
 
+def walk_forward_allocations(spark: SparkSession, data_dir: str, steps: int = 10,
+                             benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Whether the best allocation of one calendar year still pays in the next.
+
+    For each model portfolio and year the grid is searched over that year alone; the
+    winner is bought afresh on the next year's first session and held to its last.
+    Years without a positive winner, or without sessions in the next year, give no
+    row.
+
+    Portfolio and year together are the key of the search. Each chunk of candidates
+    gives only those that may win, so the scores of the whole grid never leave
+    the tasks.
+    """
+    m = Market(spark, data_dir, benchmark)
+    models, panel = Models(m), m.panel()
+    year = F.year("session_date").alias("year")
+    bench = m.benchmark_close(panel, "bench").groupBy(year).agg(
+        F.min("session_date").alias("eval_start"), F.max("session_date").alias("eval_end"),
+        F.try_divide(F.max_by("bench", "session"), F.min_by("bench", "session")).alias("benchmark_total_return"))
+    years = F.broadcast(cut_lineage(bench))
+    key = F.struct("portfolio_id", "year").alias("portfolio_id")
+    ranges = models.portfolios().select("portfolio_id").join(years).select(key, "eval_start", "eval_end")
+    held = searchable(models.weights().select("portfolio_id", "symbol")).join(years).select(key, "symbol")
+    matrix = cut_lineage(price_matrix(normalized_closes(held, range_sessions(ranges, m.calendar), panel)))
+
+    best = best_candidate(score_candidates(matrix, steps, best_only=True))
+    following = F.struct(F.col("portfolio_id.portfolio_id"), (F.col("portfolio_id.year") + 1).alias("year"))
+    winners = best.select(following.alias("portfolio_id"), F.array("units").alias("cands"), F.col("sharpe").alias("fit_sharpe"))
+    winners = cut_lineage(winners)
+    later = score_units(winners.join(matrix, "portfolio_id"), steps)
+    parts = F.zip_with("symbols", "units", lambda s, u: F.format_string("%s:%.1f", s, u / F.lit(float(steps))))
+    return later.join(winners.select("portfolio_id", "fit_sharpe"), "portfolio_id").withColumn("year", F.col("portfolio_id.year")).join(
+        years, "year").select(
+        F.col("portfolio_id.portfolio_id"), (F.col("year") - 1).alias("fit_year"),
+        F.concat(F.lit("portfolio ("), F.array_join(parts, ","), F.lit(")")).alias("label"), "fit_sharpe",
+        F.col("sharpe").alias("next_sharpe"), F.col("total_return").alias("next_total_return"), "benchmark_total_return")
+
+
 def optimized_vs_benchmark(spark: SparkSession, data_dir: str, steps: int = 10,
                            benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Daily index of each optimized allocation beside the benchmark, both 1 on the first session."""

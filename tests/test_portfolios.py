@@ -7,6 +7,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,8 +54,8 @@ def _stats(index: np.ndarray):
     return sharpe, mean, vol, index[-1] / index[0]
 
 
-def brute_force_grid(data_dir: str, steps: int = 10):
-    """Every candidate of every eligible model portfolio, scored in pandas."""
+def brute_force_grid(data_dir: str, steps: int = 10, span=None):
+    """Every candidate of every eligible model portfolio, scored in pandas, over its own range or over ``span``."""
     panel = sql_frame(data_dir, market.MARKET_PANEL_SQL)
     ports = sql_frame(data_dir, """
         SELECT portfolio_id, eval_start, eval_end FROM portfolios
@@ -65,7 +66,8 @@ def brute_force_grid(data_dir: str, steps: int = 10):
         syms = sorted(set(weights.loc[weights.portfolio_id == p.portfolio_id, "symbol"]))
         if not 2 <= len(syms) <= 6:
             continue
-        days = panel[(panel.session_date >= p.eval_start) & (panel.session_date <= p.eval_end)]
+        first, last = span or (p.eval_start, p.eval_end)
+        days = panel[(panel.session_date >= first) & (panel.session_date <= last)]
         dates = sorted(days.session_date.unique())
         if not dates:
             continue
@@ -124,3 +126,30 @@ def test_optimized_index_starts_at_one(spark, small_dir):
         assert math.isclose(r.f.benchmark_value, 1.0, rel_tol=1e-9)
     assert vs.select("portfolio_id").distinct().count() == \
         allocations.optimize_allocation(spark, small_dir).count()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_walk_forward_matches_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = {(r.portfolio_id, r.fit_year): r for r in allocations.walk_forward_allocations(spark, data_dir).collect()}
+    bench = sql_frame(data_dir, market.MARKET_PANEL_SQL).query("symbol == 'IXF'").sort_values("session")
+    grids = {y: brute_force_grid(data_dir, span=(pd.Timestamp(y, 1, 1), pd.Timestamp(y, 12, 31))) for y in (2010, 2011, 2012)}
+    expected = 0
+    for year in (2010, 2011):
+        close = bench[bench.session_date.dt.year == year + 1]["close"]
+        for pid, scored in grids[year].items():
+            if not scored or scored[0][2] <= 0:
+                assert (pid, year) not in found
+                continue
+            expected += 1
+            row, (_, units, sharpe, _) = found[pid, year], scored[0]
+            later = {u: (s, total) for _, u, s, total in grids[year + 1][pid]}
+            assert row.label.startswith("portfolio (") and row.label.count(":") == len(units)
+            assert [float(x.split(":")[1]) for x in row.label[11:-1].split(",")] == [u / 10 for u in units]
+            assert math.isclose(row.fit_sharpe, sharpe, rel_tol=1e-6)
+            assert math.isclose(row.benchmark_total_return, close.iloc[-1] / close.iloc[0], rel_tol=1e-9)
+            assert (row.next_sharpe is None) == (units not in later)
+            if units in later:
+                assert math.isclose(row.next_sharpe, later[units][0], rel_tol=1e-6, abs_tol=1e-9)
+                assert math.isclose(row.next_total_return, later[units][1], rel_tol=1e-9)
+    assert len(found) == expected > 0
