@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from marketframe.llm.tables import id_set, stored
 
 #: Word offsets that each seed reads; the offsets left out may hold any word.
 MASKS = ((0, 1, 2, 4, 6, 7, 9), (0, 2, 3, 5, 8, 9))
-SPAN = 10
+#: Shorter ones for items below ``OVERLAP`` words; they find 93 % or more at the allowed number of changes.
+SHORT_MASKS = ((0, 1, 2, 4, 7), (0, 3, 4, 5, 7))
+#: Items below ``SPAN`` words are looked up by all their words, those below ``LEAST`` not at all.
+SPAN, LEAST = 10, 5
 #: Words of a benchmark text that must line up with the document, or all of a shorter one.
 OVERLAP = 20
 #: Share of those words that must be equal.
@@ -19,13 +24,18 @@ EQUAL = 0.8
 BROADCAST_SEEDS = 500_000
 
 
-def seeds(words: Column) -> Column:
-    """For each window of ``SPAN`` words in order, a hash for each mask."""
+def masks_for(words: int) -> Sequence[tuple[int, ...]]:
+    """The masks that find an item of so many words."""
+    return MASKS if words >= OVERLAP else SHORT_MASKS if words >= SPAN else [tuple(range(words))]
+
+
+def seeds(words: Column, masks: Sequence[tuple[int, ...]]) -> Column:
+    """For each place of a text, a hash for each mask that fits in there."""
     def window(i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(m), *[F.get(words, i + o) for o in mask]) for m, mask in enumerate(MASKS)])
+        fits = [F.when(i + mask[-1] < F.size(words), F.xxhash64(F.lit(str(mask)), *[F.get(words, i + o) for o in mask])) for mask in masks]
+        return F.filter(F.array(*fits), lambda x: x.isNotNull())
 
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
-    return F.transform(starts, window)
+    return F.transform(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)), window)
 
 
 def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -38,18 +48,21 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Documents and items that share a seed are aligned at it. They count if
     ``OVERLAP`` words in a row, or the whole of a shorter item, are equal but
-    for one word in five. Items of fewer than ``SPAN`` words, null texts and
-    rows without an id match nothing; repeated rows change nothing; other
-    columns are ignored.
+    for one word in five; items below ``SPAN`` words must be equal. Items below
+    ``LEAST`` words, null texts and rows without an id match nothing; repeated rows
+    change nothing; other columns are ignored.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).filter("item_id is not null")
-    items = items.filter(F.size("item") >= SPAN).distinct()
-    known = items.select("item_id", F.posexplode(seeds(F.col("item"))).alias("at", "pair")).select("item_id", "at", F.explode("pair").alias("seed")).distinct()
+    items = items.filter(F.size("item") >= LEAST).distinct()
+    sizes = [r.n for r in items.select(F.least(F.size("item"), F.lit(OVERLAP)).alias("n")).distinct().collect()]
+    masks = sorted({mask for n in sizes or [OVERLAP] for mask in masks_for(n)})
+    own = F.coalesce(*[F.when(F.least(F.size("item"), F.lit(OVERLAP)) == n, seeds(F.col("item"), masks_for(n))) for n in sizes or [OVERLAP]])
+    known = items.select("item_id", F.posexplode(own).alias("at", "pair")).select("item_id", "at", F.explode("pair").alias("seed")).distinct()
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
     words = texts.select("doc_id", F.array(word_hashes(F.col("text"))).alias("w"))
-    windows = words.select("doc_id", F.posexplode(F.transform("w", seeds)[0]).alias("i", "pair"))
+    windows = words.select("doc_id", F.posexplode(F.transform("w", lambda w: seeds(w, masks))[0]).alias("i", "pair"))
     found = windows.select("doc_id", "i", F.explode("pair").alias("seed")).join(known, "seed")
     places = found.select("doc_id", "item_id", (F.col("i") - F.col("at")).alias("start")).distinct()
     places = stored(places)

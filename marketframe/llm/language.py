@@ -52,7 +52,12 @@ def _code_lengths(counts: np.ndarray, parent: np.ndarray) -> np.ndarray:
 
 
 def build_trees(grams: pd.DataFrame) -> Trees:
-    """Trees from counts of (label, gram): each gram is ``ORDER`` + 1 byte classes in one number."""
+    """Trees from counts of (label, gram): each gram is ``ORDER`` + 1 byte classes in one number.
+
+    Without counts there are no languages.
+    """
+    if grams.empty:
+        return Trees([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     languages = sorted(grams["label"].unique())
     gram = grams["gram"].to_numpy(dtype=np.int64)
     parts = np.stack([gram >> 8 * (ORDER - i) & 255 for i in range(ORDER + 1)])
@@ -114,7 +119,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 
 def fit_languages(labelled: DataFrame, most: int = 1000, longest: int = 20_000) -> Trees:
-    """Learn from at most about ``most`` texts of each language, none above ``longest`` characters.
+    """Learn from at most about ``most`` texts of each language, of up to ``longest`` characters if it has such.
 
     ``labelled`` has doc_id, text and label, the language.
     """

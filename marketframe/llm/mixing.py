@@ -12,6 +12,8 @@ from marketframe.llm.tables import stored
 
 #: Documents whose fractions one group of the reduction tree settles, on average.
 FAN_IN = 64
+#: Documents above this share of their source are settled before all others.
+LARGE = 0.002
 
 
 def count_words(text: Column) -> Column:
@@ -99,8 +101,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
     has the same expected number of copies, target / source_size. Its whole part
     is taken outright; the fractions are rounded by pivotal sampling in a tree of
     groups of about ``FAN_IN`` documents, each of which hands one open document
-    to the next level. A source misses its target by less than the size of its
-    last open document. Draws come from hashes of ids, so reruns agree.
+    to the next level. Documents above ``LARGE`` of their source, of which there are
+    few, are settled first; the others then take what is left of the target. So a
+    source misses its target by less than the size of its last open document, which
+    is none of the large ones, unless these alone are most of the source. Draws come
+    from hashes of ids, so reruns agree.
 
     Rows that repeat a doc_id within a source are taken together, and so are
     those without an id. Documents without words are taken never. Other columns
@@ -110,17 +115,30 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = stored(source_targets(sources.drop("n"), weights, most).join(sources.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
     largest = targets.agg(F.max("n")).first()[0] or 0
-    rate = F.coalesce(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size")), F.lit(0.0))
-    goal = targets.select(F.col("source").alias("s"), "source_size", "target", "n", rate.alias("rate"))
+    goal = targets.select(F.col("source").alias("s"), "source_size", "target", "n")
     units = sized.join(goal, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    part = F.col("rate") - F.floor("rate")
-    near = F.when(part < 1e-9, 0.0).when(part > 1 - 1e-9, 1.0).otherwise(part)
-    units = units.select("doc_id", "source", "size", "source_size", "target", "n", F.when(F.col("size") > 0, F.floor("rate")).otherwise(0).alias("whole"), F.when(F.col("size") > 0, near).otherwise(0.0).alias("share"))
-
+    is_large = F.col("size") > F.col("source_size") * LARGE
     payload = F.struct("doc_id", "whole", "source_size", "target", "n")
-    waiting = units.select("source", F.col("size").cast("double").alias("size"), "share", payload.alias("id"))
+
+    def waiting_at(rows: DataFrame, rate: Column) -> DataFrame:
+        part = rate - F.floor(rate)
+        near = F.when(part < 1e-9, 0.0).when(part > 1 - 1e-9, 1.0).otherwise(part)
+        rows = rows.withColumns({"whole": F.when(F.col("size") > 0, F.floor(rate)).otherwise(0), "share": F.when(F.col("size") > 0, near).otherwise(0.0)})
+        return rows.select("source", F.col("size").cast("double").alias("size"), "share", payload.alias("id"))
+
+    def tossed(rows: DataFrame) -> DataFrame:
+        draw = (F.shiftrightunsigned(F.xxhash64("id.doc_id", F.lit("last")), 11) + 0.5) / float(1 << 53)
+        return rows.withColumn("share", F.when(F.col("share").isin(0.0, 1.0), F.col("share")).otherwise((draw < F.col("share")).cast("double")))
+
+    large = waiting_at(units.filter(is_large), F.col("target") / F.col("source_size"))
+    large = stored(tossed(_settle(large, [F.lit(0)], -1)).select("source", "id", "size", "share"))
+    used = large.groupBy("source").agg(F.sum("size").alias("large_size"), F.sum((F.col("id.whole") + F.col("share")) * F.col("size")).alias("used"))
+    used = F.broadcast(used.withColumnRenamed("source", "s"))
+    small = units.filter(~is_large).join(used, F.col("source").eqNullSafe(F.col("s")), "left")
+    left = (F.col("target") - F.coalesce("used", F.lit(0.0))) / F.nullif(F.col("source_size") - F.coalesce("large_size", F.lit(0.0)), F.lit(0.0))
+    waiting = waiting_at(small, F.least(F.greatest(F.coalesce(left, F.lit(0.0)), F.lit(0.0)), F.lit(float(most))))
     whole = (F.col("share") == 0) | (F.col("share") == 1)
-    done, waiting, level = [waiting.filter(whole)], waiting.filter(~whole), 0
+    done, waiting, level = [large, waiting.filter(whole)], waiting.filter(~whole), 0
     while True:
         groups = F.ceil(F.col("id.n") / float(FAN_IN ** (level + 1)))
         tree = stored(_settle(waiting, [F.pmod(F.xxhash64("id.doc_id"), groups)], level))
@@ -129,8 +147,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
         waiting = tree.filter("open").drop("open")
         if FAN_IN**level >= largest:
             break
-    draw = (F.shiftrightunsigned(F.xxhash64("id.doc_id", F.lit("last")), 11) + 0.5) / float(1 << 53)
-    done.append(waiting.withColumn("share", (draw < F.col("share")).cast("double")))
+    done.append(tossed(waiting))
     settled = done[0].select("source", "id", "size", "share")
     for table in done[1:]:
         settled = settled.unionByName(table.select("source", "id", "size", "share"))

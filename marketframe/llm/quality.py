@@ -32,8 +32,8 @@ class Network(NamedTuple):
 
 
 def _symbols(text: bytes) -> np.ndarray:
-    """Bytes of the text, 256 higher where four bytes repeat those shortly before; padded to one chunk."""
-    raw = np.frombuffer(text.ljust(WIDTH, b"\0"), dtype=np.uint8)
+    """Bytes of the text, 256 higher where four bytes repeat those shortly before."""
+    raw = np.frombuffer(text, dtype=np.uint8)
     symbols = raw.astype(np.int16)
     if len(raw) > LAGS[0] + 4:
         wide = raw.astype(np.uint32)
@@ -46,7 +46,11 @@ def _symbols(text: bytes) -> np.ndarray:
 
 
 def chunks(text: bytes) -> Iterator[np.ndarray]:
-    """The overlapping chunks of the whole text, a piece at a time: one row for each place in a chunk."""
+    """The overlapping chunks of the whole text, a piece at a time: one row for each place in a chunk.
+
+    Zero bytes fill up the last chunk.
+    """
+    text = text.ljust(WIDTH + max(0, -(-(len(text) - WIDTH) // STRIDE)) * STRIDE, b"\0")
     for start in range(0, max(1, len(text) - WIDTH + 1), PIECE):
         symbols = _symbols(text[start : start + PIECE + WIDTH - STRIDE])
         yield np.lib.stride_tricks.sliding_window_view(symbols, WIDTH)[::STRIDE].T

@@ -36,26 +36,19 @@ def assign_shards(rows: DataFrame, keys: Sequence[str], weights: Sequence[float]
     of a shard and then moved up by the rows of the blocks before, so no task
     holds a whole shard. Repeated rows each get a slot of their own; an empty
     table gives an empty result. Columns named ``shard`` or ``slot`` are
-    replaced.
+    replaced; others may have any name and type.
     """
-    rows = rows.drop("shard", "slot").withColumn("shard", shard_of(keys, weights))
-    rows = stored(rows)
-    order = F.xxhash64(*[F.col(c) for c in rows.columns if c != "shard"])
-    blocks = max(1, rows.count() // (ROWS_PER_BLOCK * len(weights)))
-    rows = rows.withColumn("_order", order).withColumn("_block", F.pmod("_order", F.lit(blocks)))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy("shard", "_block")
-        .agg(F.count("*").alias("_rows"))
-        .select("shard", "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order"))
-    return (
-        rows.withColumn("_place", place - 1)
-        .join(starts, ["shard", "_block"])
-        .withColumn("slot", (F.col("_start") + F.col("_place")).cast("long"))
-        .drop("_order", "_block", "_place", "_start")
-    )
+    rows = rows.drop("shard", "slot")
+    hashable = [F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()]
+    packed = stored(rows.select(F.struct("*").alias("row"), shard_of(keys, weights).alias("shard"), F.xxhash64(*hashable).alias("order")))
+    blocks = max(1, packed.count() // (ROWS_PER_BLOCK * len(weights)))
+    packed = packed.withColumn("block", F.pmod("order", F.lit(blocks)))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = packed.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    starts = starts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order")) - 1
+    placed = packed.withColumn("place", place).join(starts, ["shard", "block"])
+    return placed.select("row.*", "shard", (F.col("start") + F.col("place")).cast("long").alias("slot"))
 
 
 def shard_index(documents: DataFrame, shards: int) -> DataFrame:

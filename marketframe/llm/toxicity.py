@@ -189,16 +189,16 @@ def fit_toxicity(labelled: DataFrame, labels: DataFrame | None = None, most: int
     return learn_grammar(zip(rows["text"], rows["label"], strict=True))
 
 
-def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
-    """``documents`` with ``score``, the chance from 0 to 1 that a text is toxic.
+def score_toxicity(documents: DataFrame, grammar: Grammar, name: str = "score") -> DataFrame:
+    """``documents`` with the column ``name``, the chance from 0 to 1 that a text is toxic.
 
     Adds up the clauses matched anywhere in the text; a text without a match,
     empty or null gets the chance of such texts. Repeated rows get equal scores;
-    a column named ``score`` is replaced.
+    a column of that name is replaced.
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         scanner = lexicon_scanner(grammar)
         return pd.Series([toxic_chance(text or "", grammar, scanner) for text in texts], dtype=float)
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(name, score("text"))
