@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketframe.llm.tables import id_set, stored
 
-#: Shares are whole numbers out of this.
-SCALE = 1_000_000_000
 #: Counts that one task compares at a time.
 CELLS = 2_000_000
 
@@ -27,12 +28,27 @@ def terms(text: Column) -> Column:
     return F.filter(F.split(low, r"[\x00-\x60\x7B-\x7F]+"), lambda t: t != "")
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each batch by group and key: first within each row, then over the rows of a group."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column("keys")
+        values, ends = keys.flatten().to_numpy(), np.cumsum(keys.value_lengths().to_numpy())
+        found: dict[tuple[str, str], list] = {}
+        for lang, source, row in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), np.split(values, ends[:-1]), strict=True):
+            found.setdefault((lang, source), []).append(np.unique(row, return_counts=True))
+        for (lang, source), parts in found.items():
+            key, place, docs = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True, return_counts=True)
+            n = np.bincount(place, np.concatenate([c for _, c in parts]), len(key)).astype(np.int64)
+            names = {c: pa.DictionaryArray.from_arrays(np.zeros(len(key), np.int32), [v]).dictionary_decode() for c, v in (("lang", lang), ("source", source))}
+            yield pa.RecordBatch.from_pydict({**names, "key": key, "n": n, "docs": docs})
+
+
 def _counted(texts: DataFrame, keys: Column) -> DataFrame:
-    """(lang, source, key, n, docs): occurrences of each of ``keys``, and rows that hold it."""
-    ordered = texts.select("lang", "source", F.sort_array(keys).alias("k"))
-    first = F.transform("k", lambda k, i: F.struct(k.alias("key"), F.when((i > 0) & (F.get("k", i - 1) == k), 0).otherwise(1).alias("first")))
-    return ordered.select("lang", "source", F.explode(first).alias("x")).groupBy("lang", "source", "x.key").agg(
-        F.count("*").alias("n"), F.sum("x.first").alias("docs"))
+    """(lang, source, key, n, docs): occurrences of each of ``keys`` (numbers), and rows that hold it."""
+    parts = texts.select("lang", "source", keys.alias("keys")).mapInArrow(_count_batches, "lang string, source string, key long, n long, docs long")
+    return parts.groupBy("lang", "source", "key").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def _kept(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
@@ -49,28 +65,38 @@ def count_terms(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     counted again by their strings and told apart by ``split``, which is 0 for all
     others.
     """
-    counts = stored(_kept(_counted(texts, F.transform(terms(F.col("text")), digest)), ["key"], least)).withColumnRenamed("key", "digest")
+    counts = stored(_counted(texts, F.transform(terms(F.col("text")), digest)))
+    counts = stored(_kept(counts, ["key"], least)).withColumnRenamed("key", "digest")
     spelled = texts.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).withColumn("digest", digest(F.col("term")))
-    spelled = spelled.join(id_set(counts.select("digest")), "digest", "left_semi")
+    spelled = spelled.join(id_set(counts.select("digest")), "digest", "left_semi").distinct()
+    spelled = stored(spelled)
     names = stored(spelled.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
     one, shared = F.lit(0).alias("split"), names.filter("term < last").select("digest")
     plain = names.filter("term = last").select("digest", one, "term")
     if shared.isEmpty():
         return counts.select("lang", "source", "digest", one, "n"), plain
 
-    held = stored(spelled.join(shared, "digest", "left_semi").select("term").distinct())
-    again = _counted(texts, terms(F.col("text"))).withColumnRenamed("key", "term").join(held, "term", "left_semi")
-    again = stored(_kept(again, ["term"], least))
     place = F.row_number().over(Window.partitionBy("digest").orderBy("term"))
-    split = again.select(digest(F.col("term")).alias("digest"), "term").distinct().select("digest", place.alias("split"), "term")
-    counted = again.join(split, "term").select("lang", "source", "digest", "split", "n")
+    split = stored(spelled.join(shared, "digest", "left_semi").select("digest", place.alias("split"), "term"))
+    number = split.select("term", "digest", "split", F.row_number().over(Window.orderBy("digest", "split")).cast("long").alias("key"))
+    number = stored(number)
+    rows = texts.select("lang", "source", F.monotonically_increasing_id().alias("row"), F.explode(terms(F.col("text"))).alias("term"))
+    rows = rows.join(number.select("term", "key"), "term").groupBy("lang", "source", "row").agg(F.collect_list("key").alias("keys"))
+    again = _kept(stored(_counted(rows, F.col("keys"))), ["key"], least).join(number, "key")
+    counted = again.select("lang", "source", "digest", "split", "n")
     return counts.join(shared, "digest", "left_anti").select("lang", "source", "digest", one, "n").union(counted), plain.union(split)
 
 
-def _share(n: str) -> Column:
-    """The smoothed share of a term that occurs ``n`` times among ``total``, exact for counts of any size."""
-    part = f"(cast({n} as decimal(20, 0)) + 2) * {SCALE} div nullif(cast(total as decimal(20, 0)) + 2 * kept, 0)"
-    return F.expr(f"1L + coalesce({part}, 0L)")
+def _share(n: Column | int) -> Column:
+    """The smoothed share of a term that occurs ``n`` times among ``total``: 1 + 10**9 * (n + 2) // (total + 2 * kept).
+
+    Divides by hand, three digits at a time, so that large counts do not overflow.
+    """
+    rest, whole, share = F.lit(n) + 2, F.nullif(F.col("total") + 2 * F.col("kept"), F.lit(0)), F.lit(0).cast("long")
+    for _ in range(3):
+        rest = rest.cast("long") * 1000
+        share, rest = share * 1000 + F.call_function("div", rest, whole), rest % whole
+    return 1 + F.coalesce(share, F.lit(0).cast("long"))
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -99,9 +125,9 @@ def _pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
     sizes = groups.groupBy("lang").agg(F.greatest(F.lit(1), F.ceil(F.count("*") * F.max("kept") / CELLS)).alias("blocks"))
     groups = groups.join(sizes, "lang")
     block = F.pmod(F.xxhash64("digest", "split"), F.col("blocks")).alias("block")
-    held = counts.join(groups, ["lang", "source"]).select("lang", block, "source", "digest", "split", _share("n").alias("p"))
+    held = counts.join(groups, ["lang", "source"]).select("lang", block, "source", "digest", "split", _share(F.col("n")).alias("p"))
     each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    absent = groups.select("lang", each, "source", F.lit(0).cast("long").alias("digest"), F.lit(-1).alias("split"), _share("0").alias("p"))
+    absent = groups.select("lang", each, "source", F.lit(0).cast("long").alias("digest"), F.lit(-1).alias("split"), _share(0).alias("p"))
     summed = held.union(absent).groupBy("lang", "block").applyInPandas(_compare, "lang string, source string, item string, value long")
     return summed.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
@@ -132,7 +158,8 @@ def audit_sources(documents: DataFrame, least: int = 10, most: int = 10) -> Data
     ordered = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     pairs = _pairs(counts, groups).select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(ordered.orderBy(F.desc("value"), "item")).alias("rank"))
     shares = counts.join(groups, ["lang", "source"]).join(terms_of, ["lang", "digest", "split"])
-    shares = shares.withColumn("p", _share("n")).withColumn("total", F.col("lang_total")).withColumn("q", _share("lang_n")).filter("p > q")
+    shares = shares.withColumn("p", _share(F.col("n"))).withColumn("total", F.col("lang_total")).withColumn("q", _share(F.col("lang_n")))
+    shares = stored(shares.select("lang", "source", "digest", "split", "p", "q")).filter("p > q")
     valued = shares.select("lang", "source", "digest", "split", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
     top = valued.withColumn("rank", F.rank().over(ordered)).filter(F.col("rank") <= most).drop("rank")
     named = top.join(names, ["digest", "split"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
