@@ -12,8 +12,8 @@ from marketframe.llm.tables import id_set, stored
 
 #: Word offsets that each seed reads; the offsets left out may hold any word.
 MASKS = ((0, 1, 2, 4, 6, 7, 9), (0, 2, 3, 5, 8, 9))
-#: Shorter ones for items below ``OVERLAP`` words; they find 93 % or more at the allowed number of changes.
-SHORT_MASKS = ((0, 1, 2, 4, 7), (0, 3, 4, 5, 7))
+#: A shorter one for items below ``OVERLAP`` words; it finds 93 % or more at the allowed number of changes.
+SHORT_MASKS = ((0, 1, 3, 5),)
 #: Items below ``SPAN`` words are looked up by all their words, those below ``LEAST`` not at all.
 SPAN, LEAST = 10, 5
 #: Words of a benchmark text that must line up with the document, or all of a shorter one.
@@ -30,10 +30,10 @@ def masks_for(words: int) -> Sequence[tuple[int, ...]]:
 
 
 def seeds(words: Column, masks: Sequence[tuple[int, ...]]) -> Column:
-    """For each place of a text, a hash for each mask that fits in there."""
+    """For each place of a text, a hash for each mask; null where the mask does not fit in."""
     def window(i: Column) -> Column:
         fits = [F.when(i + mask[-1] < F.size(words), F.xxhash64(F.lit(str(mask)), *[F.get(words, i + o) for o in mask])) for mask in masks]
-        return F.filter(F.array(*fits), lambda x: x.isNotNull())
+        return F.array(*fits)
 
     return F.transform(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)), window)
 
@@ -57,7 +57,7 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = [r.n for r in items.select(F.least(F.size("item"), F.lit(OVERLAP)).alias("n")).distinct().collect()]
     masks = sorted({mask for n in sizes or [OVERLAP] for mask in masks_for(n)})
     own = F.coalesce(*[F.when(F.least(F.size("item"), F.lit(OVERLAP)) == n, seeds(F.col("item"), masks_for(n))) for n in sizes or [OVERLAP]])
-    known = items.select("item_id", F.posexplode(own).alias("at", "pair")).select("item_id", "at", F.explode("pair").alias("seed")).distinct()
+    known = items.select("item_id", F.posexplode(own).alias("at", "pair")).select("item_id", "at", F.explode("pair").alias("seed")).filter("seed is not null").distinct()
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
