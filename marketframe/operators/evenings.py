@@ -7,7 +7,9 @@ order of arrival keeps the values known so far and reads them off every evening.
 
 from __future__ import annotations
 
-import numpy as np
+from bisect import bisect_left, bisect_right, insort
+from math import isnan, nan
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,28 +32,31 @@ def evening_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.col("lo") <= F.col("session_date")) & (F.col("hi") >= F.col("session_date"))).drop("lo", "hi")
 
 
-def _filled(values: np.ndarray, at: int) -> float:
+def _filled(known: dict[int, float], held: list[int], at: int) -> float:
     """The value at a place, else the nearest earlier one, else the nearest later one, else 1."""
-    if not np.isnan(values[at]):
-        return values[at]
-    held = np.flatnonzero(~np.isnan(values))
-    earlier = np.searchsorted(held, at)
-    return values[held[max(earlier - 1, 0)]] if len(held) else 1.0
+    return known[held[max(bisect_right(held, at) - 1, 0)]] if held else 1.0
 
 
-def sweep(days: np.ndarray, evenings: np.ndarray, values: np.ndarray, sessions: int) -> list[tuple[int, float, float]]:
+def sweep(days: list[int], evenings: list[int], values: list[float], sessions: int) -> list[tuple[int, float, float]]:
     """(session, value, value of the session before) as known each evening.
 
     Versions come in order of arrival: the session they are about (-1 if none), the
     first evening that knows them, and the value or NaN.
     """
-    known, done, out = np.full(sessions, np.nan), 0, []
+    known: dict[int, float] = {}
+    held: list[int] = []  # the places in ``known``, in order
+    done, out = 0, []
     for session in range(evenings[0] if len(evenings) else sessions, sessions):
         while done < len(evenings) and evenings[done] <= session:
-            if days[done] >= 0:
-                known[days[done]] = values[done]
+            day, value = days[done], values[done]
+            if day >= 0 and day in known and isnan(value):
+                del known[day], held[bisect_left(held, day)]
+            elif day >= 0 and not isnan(value):
+                if day not in known:
+                    insort(held, day)
+                known[day] = value
             done += 1
-        out.append((session, _filled(known, session), _filled(known, session - 1) if session else np.nan))
+        out.append((session, _filled(known, held, session), _filled(known, held, session - 1) if session else nan))
     return out
 
 
@@ -63,16 +68,21 @@ def known_each_evening(bars: DataFrame, calendar: DataFrame, field: str) -> Data
     """
     versions = bars.groupBy("symbol", "bar_date", "received_at").agg(F.max(nan_to_null(field)).alias("value"))
     place = F.broadcast(calendar.select(F.col("session_date").alias("bar_date"), "session"))
-    dates = calendar.agg(F.sort_array(F.collect_list("session_date"))).scalar()
-    evening = F.size(F.filter("dates", lambda d: d < F.to_date("received_at")))
-    rows = versions.join(place, "bar_date", "left").withColumn("dates", dates).select(
-        "symbol", F.coalesce("session", F.lit(-1)).alias("session"), evening.alias("evening"), F.unix_micros("received_at").alias("received"),
-        "value", F.size("dates").alias("sessions"))
+    before = F.lag("session_date").over(Window.orderBy("session"))
+    since = F.coalesce(F.date_add(before, 1), F.col("session_date"))
+    arrival = calendar.withColumn("since", since).select(
+        F.col("session").alias("evening"), F.explode(F.sequence("since", "session_date")).alias("day"))
+    sessions = calendar.agg(F.count("*").cast("int")).scalar()
+    after = F.col("day") > calendar.agg(F.max("session_date")).scalar()
+    rows = versions.withColumn("day", F.to_date("received_at")).join(place, "bar_date", "left").join(F.broadcast(arrival), "day", "left").select(
+        "symbol", F.coalesce("session", F.lit(-1)).alias("session"), F.coalesce("evening", F.when(after, sessions).otherwise(0)).alias("evening"),
+        F.unix_micros("received_at").alias("received"), "value", sessions.alias("sessions"))
 
     def of_symbol(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("received", kind="stable")
-        found = sweep(*(group[c].to_numpy() for c in ("session", "evening")), group["value"].to_numpy(dtype=float), int(group["sessions"].iloc[0]))
-        table = pd.DataFrame(found, columns=["session", "known", "known_before"])
-        return table.assign(symbol=group["symbol"].iloc[0])[["symbol", "session", "known", "known_before"]]
+        order = group["received"].to_numpy().argsort(kind="stable")
+        days, evenings, values = (group[c].to_numpy(kind)[order].tolist() for c, kind in (("session", int), ("evening", int), ("value", float)))
+        table = pd.DataFrame(sweep(days, evenings, values, int(group["sessions"].iloc[0])), columns=["session", "known", "known_before"])
+        table.insert(0, "symbol", group["symbol"].iloc[0])
+        return table
 
     return rows.groupBy("symbol").applyInPandas(of_symbol, "symbol string, session int, known double, known_before double")
