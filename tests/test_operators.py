@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
+import time
 
-from marketframe.operators.stats import drawdown_recovery, max_drawdown
+import pytest
+
+from marketframe.operators.evenings import sweep
+from marketframe.operators.stats import drawdown_recovery, max_drawdown, rolling_sharpe
 from marketframe.sources.bars import scan_prices
 from marketframe.sources.ledgers import signed_orders
 
@@ -68,3 +73,24 @@ def test_drawdown_recovery_finds_the_first_row_back_at_the_peak(spark):
     assert got["never"][1:] == (5.0, day(1), None, None)
     assert got["tie"] == (-0.5, 4.0, day(1), day(2), 1)
     assert got["up"] == got["zero"] == (0.0, None, None, None, None)
+
+
+def test_rolling_sharpe_equals_each_window_and_does_not_read_it_anew(spark):
+    values = [(k, i, None if i % 7 == 3 else 5.0 if k == "flat" else 10.0 + (i * i) % 11) for k in ("a", "flat") for i in range(23)]
+    got = rolling_sharpe(spark.createDataFrame(values, "k string, i int, v double"), ["k"], "i", "v", lookback=5)
+    found = {(r.k, r.i): r.sharpe for r in got.collect()}
+    assert sorted(found) == [(k, i) for k in ("a", "flat") for i in range(4, 23)]
+    series = [v for k, _, v in values if k == "a"]
+    returns = [0.0] + [None if None in (x, y) else y / x - 1 for x, y in zip(series, series[1:])]
+    for i in range(4, 23):
+        window = [r for r in returns[i - 4 : i + 1] if r is not None]
+        assert found["a", i] == pytest.approx(math.sqrt(252) * statistics.mean(window) / statistics.pstdev(window))
+        assert found["flat", i] is None
+    assert "RowFrame, -4, currentrow" not in got._jdf.queryExecution().toString()
+
+
+def test_evenings_of_a_symbol_that_stopped_trading_take_little_time():
+    start = time.perf_counter()
+    found = sweep([0], [0], [7.0], 300_000)
+    assert found[1] == (1, 7.0, 7.0) and len(found) == 300_000
+    assert time.perf_counter() - start < 10
