@@ -17,6 +17,9 @@ from marketframe.functions.columns import nan_to_null
 ORDER_REASONS = ("bad_date", "off_session", "null_quantity", "unknown_symbol")
 NAV_REASONS = ("bad_date", "off_session", "missing_value")
 
+#: Parts that the orders of one symbol are dealt over.
+PARTS = 32
+
 
 def date_from_parts(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """DATE from integer parts; NULL when the parts form no real date."""
@@ -48,20 +51,23 @@ def classify_orders(orders: DataFrame, calendar: DataFrame, traded_symbols: Data
     ``calendar`` is (session_date, session): bounded by the covered span, so
     it is broadcast. ``traded_symbols`` is the distinct symbols with a clean
     bar on a session; its size follows the symbol count, so the join is left
-    to the planner (adaptive execution broadcasts it when it is small).
+    to the planner (adaptive execution broadcasts it when it is small). Many
+    orders may name one symbol, so they meet it in ``PARTS`` parts, not in one task.
     """
     cal = calendar.select(F.col("session_date").alias("order_date"), "session")
-    known = traded_symbols.select("symbol", F.lit(True).alias("__known"))
-    dated = orders.withColumn("order_date", date_from_parts())
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    known = traded_symbols.select("symbol", F.lit(True).alias("__known"), parts.alias("__part"))
+    part = F.pmod(F.xxhash64("portfolio_id", "year", "month", "day"), F.lit(PARTS)).cast("int")
+    dated = orders.withColumns({"order_date": date_from_parts(), "__part": part})
     joined = (dated.join(F.broadcast(cal), "order_date", "left")
-              .join(known, "symbol", "left"))
+              .join(known, ["symbol", "__part"], "left"))
     reason = _first_reason([
         ("bad_date", F.col("order_date").isNull()),
         ("off_session", F.col("session").isNull()),
         ("null_quantity", F.col("quantity").isNull()),
         ("unknown_symbol", F.col("__known").isNull()),
     ])
-    return joined.withColumn("reason", reason).drop("__known")
+    return joined.withColumn("reason", reason).drop("__known", "__part")
 
 
 def valid_orders(classified: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ import statistics
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.operators.evenings import sweep
 from marketframe.operators.stats import drawdown_recovery, max_drawdown, rolling_sharpe
 from marketframe.sources.bars import scan_prices
-from marketframe.sources.ledgers import signed_orders
+from marketframe.sources.ledgers import classify_orders, signed_orders
 
 
 def test_scan_prices_filters_and_nulls_nan(spark):
@@ -94,3 +95,23 @@ def test_evenings_of_a_symbol_that_stopped_trading_take_little_time():
     found = sweep([0], [0], [7.0], 300_000)
     assert found[1] == (1, 7.0, 7.0) and len(found) == 300_000
     assert time.perf_counter() - start < 10
+
+
+def test_orders_of_one_symbol_are_checked_in_several_tasks(spark):
+    days = [dt.date(2011, 1, 3) + dt.timedelta(days=i) for i in range(28)]
+    orders = spark.createDataFrame([(p, d.year, d.month, d.day, s, "Buy", 1) for p in range(9) for d in days for s in ("AAA", "NONE")],
+                                   "portfolio_id long, year int, month int, day int, symbol string, side string, quantity long")
+    calendar = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "session_date date, session int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        checked = classify_orders(orders, calendar, spark.createDataFrame([("AAA",)], "symbol string"))
+        found = checked.groupBy("symbol", "reason", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {(r.symbol, r.reason) for r in found} == {("AAA", None), ("NONE", "unknown_symbol")}
+    assert sum(r["count"] for r in found) == 2 * 9 * 28
+    assert max(r["count"] for r in found) < 9 * 28 / 2
