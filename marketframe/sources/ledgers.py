@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import nan_to_null
+from marketframe.workspace import cut_lineage
 
 ORDER_REASONS = ("bad_date", "off_session", "null_quantity", "unknown_symbol")
 NAV_REASONS = ("bad_date", "off_session", "missing_value")
 
-#: Parts that the orders of one symbol are dealt over.
+#: Traded symbols up to this number are sent to every executor (about 30 MB); orders are shuffled to more.
+BROADCAST_SYMBOLS = 1_000_000
+#: Parts that the orders of one symbol are dealt over if they are shuffled.
 PARTS = 32
 
 
@@ -50,24 +53,26 @@ def classify_orders(orders: DataFrame, calendar: DataFrame, traded_symbols: Data
 
     ``calendar`` is (session_date, session): bounded by the covered span, so
     it is broadcast. ``traded_symbols`` is the distinct symbols with a clean
-    bar on a session; its size follows the symbol count, so the join is left
-    to the planner (adaptive execution broadcasts it when it is small). Many
-    orders may name one symbol, so they meet it in ``PARTS`` parts, not in one task.
+    bar on a session. They are counted first: up to ``BROADCAST_SYMBOLS`` go to the
+    orders, which then stay where they are read. Many orders may name one symbol,
+    so orders that are shuffled meet it in ``PARTS`` parts, not in one task.
     """
     cal = calendar.select(F.col("session_date").alias("order_date"), "session")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    known = traded_symbols.select("symbol", F.lit(True).alias("__known"), parts.alias("__part"))
-    part = F.pmod(F.xxhash64("portfolio_id", "year", "month", "day"), F.lit(PARTS)).cast("int")
-    dated = orders.withColumns({"order_date": date_from_parts(), "__part": part})
-    joined = (dated.join(F.broadcast(cal), "order_date", "left")
-              .join(known, ["symbol", "__part"], "left"))
+    dated = orders.withColumn("order_date", date_from_parts()).join(F.broadcast(cal), "order_date", "left")
+    known = cut_lineage(traded_symbols.select("symbol", F.lit(True).alias("__known")))
+    if known.count() <= BROADCAST_SYMBOLS:
+        joined = dated.join(F.broadcast(known), "symbol", "left")
+    else:
+        part = F.pmod(F.xxhash64("portfolio_id", "year", "month", "day"), F.lit(PARTS)).cast("int")
+        known = known.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        joined = dated.withColumn("__part", part).join(known, ["symbol", "__part"], "left").drop("__part")
     reason = _first_reason([
         ("bad_date", F.col("order_date").isNull()),
         ("off_session", F.col("session").isNull()),
         ("null_quantity", F.col("quantity").isNull()),
         ("unknown_symbol", F.col("__known").isNull()),
     ])
-    return joined.withColumn("reason", reason).drop("__known", "__part")
+    return joined.withColumn("reason", reason).drop("__known")
 
 
 def valid_orders(classified: DataFrame) -> DataFrame:

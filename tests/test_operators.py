@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.evenings import sweep
 from marketframe.operators.stats import drawdown_recovery, max_drawdown, rolling_sharpe
+from marketframe.sources import ledgers as sources
 from marketframe.sources.bars import scan_prices
 from marketframe.sources.ledgers import classify_orders, signed_orders
 
@@ -115,3 +116,15 @@ def test_orders_of_one_symbol_are_checked_in_several_tasks(spark):
     assert {(r.symbol, r.reason) for r in found} == {("AAA", None), ("NONE", "unknown_symbol")}
     assert sum(r["count"] for r in found) == 2 * 9 * 28
     assert max(r["count"] for r in found) < 9 * 28 / 2
+
+
+def test_traded_symbols_are_sent_to_the_orders(spark, monkeypatch):
+    orders = spark.createDataFrame([(1, 2011, 1, 3, s, "Buy", 1) for s in ("AAA", "NONE", None)],
+                                   "portfolio_id long, year int, month int, day int, symbol string, side string, quantity long")
+    calendar = spark.createDataFrame([(dt.date(2011, 1, 3), 0)], "session_date date, session int")
+    for most in (1, 0):
+        monkeypatch.setattr(sources, "BROADCAST_SYMBOLS", most)
+        checked = sources.classify_orders(orders, calendar, spark.createDataFrame([("AAA",)], "symbol string"))
+        assert {(r.symbol, r.reason) for r in checked.collect()} == {("AAA", None), ("NONE", "unknown_symbol"), (None, "unknown_symbol")}
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        assert ("SortMergeJoin" not in plan and "hashpartitioning" not in plan) or not most
