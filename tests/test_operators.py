@@ -6,11 +6,13 @@ import datetime as dt
 import math
 import statistics
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.evenings import sweep
+from marketframe.operators.ledger import held_days
 from marketframe.operators.stats import drawdown_recovery, max_drawdown, rolling_sharpe
 from marketframe.sources import ledgers as sources
 from marketframe.sources.bars import scan_prices
@@ -128,3 +130,21 @@ def test_traded_symbols_are_sent_to_the_orders(spark, monkeypatch):
         assert {(r.symbol, r.reason) for r in checked.collect()} == {("AAA", None), ("NONE", "unknown_symbol"), (None, "unknown_symbol")}
         plan = checked._jdf.queryExecution().executedPlan().toString()
         assert ("SortMergeJoin" not in plan and "hashpartitioning" not in plan) or not most
+
+
+def test_positions_of_one_symbol_meet_its_closes_in_several_tasks(spark):
+    closes = spark.createDataFrame([("AAA", i, 100.0 + i) for i in range(400)], "symbol string, session int, close double")
+    held = [(p, "AAA", first, first + p) for p in range(70) for first in range(0, 320, 40)]
+    positions = spark.createDataFrame(held, "portfolio_id int, symbol string, session int, end int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = held_days(positions, closes, ["close"]).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    days = sorted((p, first, day, 100.0 + day) for p, _, first, end in held for day in range(first, end + 1))
+    assert sorted((r.portfolio_id, r.session, r.day.session, r.day.close) for r in found) == days
+    assert max(Counter(r.task for r in found).values()) < len(days) / 2
