@@ -40,7 +40,7 @@ from marketframe.plans.reference_sql import BOLLINGER_CTE, with_market
 from marketframe.plans.events import BOLLINGER_EVENTS_CTE
 from marketframe.sources.csvio import order_line
 from marketframe.sources.ledgers import signed_quantity
-from marketframe.workspace import cut_lineage, output_dir
+from marketframe.workspace import cut_lineage, output_dir, shuffle_partitions
 
 BACKTEST_PANEL = ("symbol", "session", "session_date", "close", "actual_close")
 
@@ -73,7 +73,7 @@ def _write_ledger(orders: DataFrame, key: str, path: str) -> None:
     files in name order gives the canonical order.
     """
     sort = [key, "order_date", "symbol", "side", "quantity"]
-    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(orders.sparkSession)
     ranged = orders.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     ranged.select(key, order_line().alias("text")).write.mode("overwrite").partitionBy(key).text(path)
 

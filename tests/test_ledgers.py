@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe import workspace
 from marketframe.plans import ledgers
+from marketframe.plans.context import Market
 from tests.support import assert_same, sql_frame
 
 CASES = [
@@ -72,3 +74,20 @@ def test_repeated_order_counts_twice(spark, small_dir, scratch):
                        "full")
     assert joined.where(~(F.col("s2") == 2 * F.col("shares")) | F.col("s2").isNull()
                         | F.col("shares").isNull()).count() == 0
+
+
+def test_shuffles_start_with_more_partitions_for_a_larger_input(spark, scratch, monkeypatch):
+    session = spark.newSession()
+    session.range(1000).selectExpr("id AS portfolio_id").write.parquet(f"{scratch}/ledger_orders.parquet")
+    least = workspace.shuffle_partitions(session)
+    Market(session, scratch)
+    assert workspace.shuffle_partitions(session) == least
+    monkeypatch.setattr(workspace, "SHUFFLE_BYTES", 20)
+    Market(session, scratch)
+    raised = workspace.shuffle_partitions(session)
+    assert raised > 4 * least
+    plan = session.range(9).selectExpr("id % 3 AS k").groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert f", {raised})" in plan
+    monkeypatch.setattr(workspace, "SHUFFLE_BYTES", 100)
+    Market(session, scratch)
+    assert workspace.shuffle_partitions(session) == raised
