@@ -93,7 +93,7 @@ def test_passages_are_found_beside_texts_that_only_quote_their_start(spark):
         held = passage if i < 2 else passage[:30] if i % 2 else passage[30:]
         rows.append((i, " ".join([prose(700 + i, 30), *held, prose(800 + i, 30)])))
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(map(tuple, found)) == [(0, 30, 60, 1), (1, 30, 60, 0)]
+    assert sorted(map(tuple, found)) == [(0, 30, 60, 1, 0), (1, 30, 60, 0, 0)]
 
 
 def test_passages_with_two_changed_words_are_found(spark):
@@ -106,6 +106,30 @@ def test_passages_with_two_changed_words_are_found(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(i, i ^ 1) for i in range(120)}
 
 
+def test_passages_changed_step_by_step_stay_in_one_class(spark):
+    words, rows = prose(1300, 60).split(), []
+    for i in range(10):
+        # Texts up to two steps apart share enough of the passage, others do not.
+        rows.append(((3 * i + 1) % 10, " ".join([prose(1400 + i, 30), *words, prose(1500 + i, 30)])))
+        words[6 * i + 2] = "changed"
+    rows.append((99, prose(1600, 120)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == {(i, 0) for i in range(10)}
+
+
+def test_matches_lose_no_link():
+    rng = np.random.default_rng(8)
+    values, texts = rng.integers(0, 2**63, 56, dtype=np.uint64), []
+    for i in range(10):
+        texts.append(values.copy())
+        values[5 * i : 5 * i + 5] = rng.integers(0, 2**63, 5, dtype=np.uint64)
+    texts = [texts[i] for i in (1, 6, 0, 2, 3, 4, 5, 7, 8, 9)]
+    root = list(range(10))
+    for text, _, _, other in passages.matches(texts, 46, 0.8):
+        root = [root[text] if r == root[other] else r for r in root]
+    assert len(set(root)) == 1
+
+
 def test_compact_windows_cover_every_stretch_once():
     values = np.array([random.Random(3).randrange(1000) for _ in range(40)], dtype=np.uint64)
     windows = list(passages.compact_windows(values, 6))
